@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hinterland import census
-from hinterland.operators.catchment import catchment_aggregate, catchment_pairs
+from hinterland.operators.catchment import catchment_aggregate, catchment_pairs, catchment_profile
 from hinterland.operators.kmeans import KMeansModel
 from hinterland.operators.pca import PCAModel
 from hinterland.plans import areas as area_plans
 from hinterland.plans.common import Inputs, pop_expr, workspace_for
 from hinterland.plans.models import kmeans_model, pca_model
 from hinterland.plans.segmentation import cluster_plot, final_clusters
-from hinterland.operators.catchment import catchment_profile
 from hinterland.sources.tables import read_table
 from hinterland.sources.workspace import Workspace
 
@@ -29,7 +28,9 @@ from hinterland.sources.workspace import Workspace
 def _stream_source(spark: SparkSession, base_dir: str, name: str, max_files: int = 1) -> DataFrame:
     """A file stream over ``<base_dir>/<name>.parquet`` with the table's schema."""
     schema = read_table(spark, base_dir, name).schema
-    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    # A glob that matches exactly this table, so that a single Parquet file
+    # and a folder of part files both work as the stream's source.
+    path = f"{base_dir.rstrip('/')}/{name}.parque[t]"
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
@@ -55,8 +56,12 @@ def run_to_end(query) -> None:
 
 
 def site_population_stream(spark: SparkSession, base_dir: str, ws: Workspace, name: str = "site_population"):
-    """Start the stream of arriving sites that maintains each site's 10 km population."""
-    areas = Inputs(spark, base_dir).attached
+    """Start the stream of arriving sites that maintains each site's 10 km population.
+
+    The static area table is written once before the stream starts, so each
+    micro-batch joins against a stored table instead of re-deriving it.
+    """
+    areas = ws.save(Inputs(spark, base_dir).attached, f"{name}_areas", mode="replace")
     sink = ws.path("sinks", name)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -124,7 +129,7 @@ def scoring_stream(spark: SparkSession, base_dir: str, ws: Workspace, name: str
     """Start the stream that scores arriving sites with the workspace's saved models."""
     km: KMeansModel = kmeans_model(spark, base_dir, ws)
     pca: PCAModel = pca_model(spark, base_dir, ws)
-    areas = Inputs(spark, base_dir).attached
+    areas = ws.save(Inputs(spark, base_dir).attached, f"{name}_areas", mode="replace")
     sink = ws.path("sinks", name)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

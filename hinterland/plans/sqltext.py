@@ -37,10 +37,12 @@ def query_sql(name: str) -> str:
     """The complete query of ``sql/<name>.sql`` with its fragments in front."""
     body = _read(name)
     fragments = _order(_uses(body), [])
+    code = "\n".join(line for line in body.splitlines() if not line.strip().startswith("--")).lstrip()
     if not fragments:
-        return body
+        # A query with its own common table expressions starts with a comma.
+        return "WITH " + code[1:] if code.startswith(",") else code
     parts = [_read(f).strip() for f in fragments]
-    return "WITH " + ",\n".join(parts) + "\n" + body
+    return "WITH " + ",\n".join(parts) + "\n" + code
 
 
 def available() -> list[str]:

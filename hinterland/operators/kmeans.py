@@ -25,6 +25,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hinterland.session import materialize
+
 DEFAULT_MAX_ITER = 100
 TOLERANCE = 1e-12
 # Most groups fitted at once by the grouped fit; their centres travel with each round.
@@ -246,41 +248,77 @@ def _centres_frame(spark: SparkSession, centres: dict) -> DataFrame:
     return spark.createDataFrame(rows, "_group string, _cs array<struct<centroid_id:bigint, c:array<double>>>")
 
 
+# Up to this many groups, the centres travel inside the plan as literals;
+# beyond it they go in a small broadcast table, which plans and runs faster
+# than a long chain of literal branches.
+MAX_LITERAL_GROUPS = 1
+
+
 def _with_centres(points: DataFrame, centres: dict) -> DataFrame:
-    """Points joined with their group's centres (a collected, bounded table: broadcast)."""
-    frame = _centres_frame(points.sparkSession, centres)
+    """Points with their group's current centres in column ``_cs``.
+
+    A single fit carries its centres as literals, so a round is one
+    projection and aggregate. Several fits at once take theirs from a small
+    collected table that is broadcast (its size is known: groups times k
+    centres, at most ``MAX_GROUPS`` groups).
+    """
+    live = {g: cs for g, cs in centres.items() if cs}
+    if len(live) <= MAX_LITERAL_GROUPS:
+        if not live:
+            return points.where(F.lit(False)).withColumn("_cs", literal_centres([[0.0]]))
+        ((g, cs),) = live.items()
+        cond = F.col("_group").isNull() if g is None else (F.col("_group") == F.lit(g))
+        return points.where(cond).withColumn("_cs", literal_centres(cs))
+    frame = _centres_frame(points.sparkSession, live)
     return points.join(F.broadcast(frame), points["_group"].eqNullSafe(frame["_group"]), "inner").drop(frame["_group"])
 
 
+def _per_group(values: dict, column: str = "_group") -> Column:
+    """A CASE expression giving each group's value (for a handful of groups)."""
+    expr = None
+    for g, v in values.items():
+        cond = F.col(column).isNull() if g is None else (F.col(column) == F.lit(g))
+        expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
+    return expr
+
+
 def seed_centres(
     points: DataFrame,
-    k: int,
+    k: int | dict,
     seed: int = 0,
     init: str = "kmeans++",
 ) -> dict:
     """Initial centres of each group: ``{group: [(id, vector), ...]}``.
 
-    ``kmeans++`` draws by ``D²`` as described in the module; ``random`` takes
-    the ``k`` distinct vectors with the least ``u``. A group with fewer than
-    ``k`` distinct vectors gets ``None``.
+    ``k`` is one number for every group or ``{group: k}``. ``kmeans++``
+    draws by ``D²`` as described in the module, one aggregate per round for
+    all groups together; ``random`` takes the ``k`` distinct vectors with the
+    least ``u``. A group with fewer than ``k`` distinct vectors gets ``None``.
     """
-    spark = points.sparkSession
+    groups = [r["_group"] for r in points.select("_group").distinct().collect()]
+    ks = {g: (k[g] if isinstance(k, dict) else k) for g in groups}
+    if not groups:
+        return {}
     if init == "random":
         ranked = (
             points.withColumn("_u", _uniform(seed, 1))
             .groupBy("_group", "_v")
             .agg(F.min(F.struct("_u", "_id")).alias("_m"))
         )
+        # At most k rows per group survive; Spark limits each group before the shuffle.
         w = Window.partitionBy("_group").orderBy(F.col("_m"))
-        top = ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).collect()
+        top = (
+            ranked.withColumn("_r", F.row_number().over(w))
+            .where(F.col("_r") <= _per_group(ks))
+            .collect()
+        )
         out: dict = {}
         for r in top:
             out.setdefault(r["_group"], []).append((r["_r"], r["_m"]["_id"], list(r["_v"])))
-        counts = {r["_group"] for r in points.select("_group").distinct().collect()}
         result = {}
-        for g in counts:
+        for g in groups:
             rows = sorted(out.get(g, []))
-            result[g] = [(i, v) for _, i, v in rows] if len(rows) == k else None
+            result[g] = [(i, v) for _, i, v in rows] if len(rows) == ks[g] else None
         return result
     if init != "kmeans++":
         raise ValueError("init must be 'kmeans++' or 'random'")
@@ -292,8 +330,8 @@ def seed_centres(
         .collect()
     )
     chosen = {r["_group"]: [(r["_m"]["_id"], list(r["_m"]["_v"]))] for r in first}
-    for round_no in range(2, k + 1):
-        active = {g: [c for _, c in cs] for g, cs in chosen.items() if cs is not None}
+    for round_no in range(2, max(ks.values()) + 1):
+        active = {g: [c for _, c in cs] for g, cs in chosen.items() if cs is not None and len(cs) < ks[g]}
         if not active:
             break
         joined = _with_centres(points, active)
@@ -481,3 +519,75 @@ def davies_bouldin(model: KMeansModel, df: DataFrame) -> tuple[int, float | None
     """``(non-empty clusters, Davies-Bouldin index)`` of the model on ``df``; lower is better."""
     stats = assignment_stats(model, df)
     return len(stats), davies_bouldin_from_stats(model, stats)
+
+
+def grouped_assignment_stats(points: DataFrame, centres: dict) -> dict:
+    """Per group and cluster: members, mean distance, summed squared distance (one aggregate)."""
+    joined = _with_centres(points, centres)
+    best = F.array_min(
+        F.transform(F.col("_cs"), lambda s: F.struct(squared_distance(F.col("_v"), s["c"]).alias("d"), s["centroid_id"].alias("id")))
+    )
+    rows = (
+        joined.select("_group", best.alias("_b"))
+        .groupBy("_group", F.col("_b")["id"].alias("cid"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg(F.sqrt(F.col("_b")["d"])).alias("s"),
+            F.sum(F.col("_b")["d"]).alias("sse"),
+        )
+        .collect()
+    )
+    out: dict = {}
+    for r in rows:
+        out.setdefault(r["_group"], {})[r["cid"]] = (r["n"], r["s"], r["sse"])
+    return out
+
+
+def fit_kmeans_many(
+    df: DataFrame,
+    id_col: str,
+    features: Sequence[str],
+    configs: Sequence[tuple[int, bool, str]],
+    seed: int = 0,
+    max_iter: int = DEFAULT_MAX_ITER,
+) -> list[tuple[KMeansModel | None, dict]]:
+    """Fit several ``(k, standardize, init)`` configurations in the same rounds.
+
+    The points are copied once per configuration (in that configuration's
+    model space) and each seeding or Lloyd round is one aggregate over all
+    copies, grouped by configuration. Returns ``(model, stats)`` per
+    configuration, where ``stats`` is :func:`assignment_stats` of the final
+    centres; ``model`` is ``None`` if there are fewer than k distinct vectors.
+    """
+    complete = complete_rows(df, features)
+    fitted = fit_standardizer(complete, features) if any(c[1] for c in configs) else None
+    stds = [fitted if c[1] else identity_standardizer(features) for c in configs]
+    # One copy of each row per configuration, made by a single explode and
+    # stored, so every round plans against a plain scan.
+    copies = F.explode(
+        F.array(*[F.struct(F.lit(str(i)).alias("g"), F.array(*std.columns()).alias("v")) for i, std in enumerate(stds)])
+    )
+    exploded = complete.select(F.col(f"`{id_col}`").cast("string").alias("_id"), copies.alias("_c")).select(
+        "_id", F.col("_c")["g"].alias("_group"), F.col("_c")["v"].alias("_v")
+    )
+    points = materialize(exploded, "kmeans_points").persist()
+    try:
+        seeds: dict = {}
+        for init in sorted({c[2] for c in configs}):
+            groups = [str(i) for i, c in enumerate(configs) if c[2] == init]
+            ks = {str(i): c[0] for i, c in enumerate(configs) if c[2] == init}
+            seeds.update(seed_centres(points.where(F.col("_group").isin(groups)), ks, seed, init))
+        start = {g: [v for _, v in s] for g, s in seeds.items() if s}
+        centres, rounds = lloyd(points, start, max_iter) if start else ({}, 0)
+        stats = grouped_assignment_stats(points, centres) if centres else {}
+    finally:
+        points.unpersist()
+    out = []
+    for i, (k, standardize, init) in enumerate(configs):
+        g = str(i)
+        if g not in centres:
+            out.append((None, {}))
+            continue
+        model = KMeansModel(stds[i], tuple(tuple(c) for c in centres[g]), standardize, init, seed, rounds)
+        out.append((model, stats.get(g, {})))
+    return out

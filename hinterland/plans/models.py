@@ -21,6 +21,7 @@ from hinterland.operators.kmeans import (
     davies_bouldin_from_stats,
     fit_kmeans,
     fit_kmeans_by_group,
+    fit_kmeans_many,
     fit_standardizer,
     identity_standardizer,
     model_points,
@@ -148,16 +149,15 @@ def kmeans_within_cost(spark: SparkSession, base_dir: str, workspace: Workspace
 def sweep_rows(
     features: DataFrame, ks=range(2, 13), standardize=(True, False), inits=("kmeans++", "random"), seed: int = DEFAULT_SEED
 ) -> list[tuple]:
-    """``(k, standardized, init, davies_bouldin, cost)`` for every combination."""
+    """``(k, standardized, init, davies_bouldin, cost)`` for every combination, all fitted together."""
+    configs = [(int(k), bool(std), init) for std in standardize for init in inits for k in ks]
     rows = []
-    for std in standardize:
-        for init in inits:
-            for k in ks:
-                model = fit_kmeans(features, "Store", FEATURES, k=k, standardize=std, init=init, seed=seed)
-                stats = assignment_stats(model, features)
-                db = davies_bouldin_from_stats(model, stats)
-                cost = float(sum(s[2] for s in stats.values()))
-                rows.append((int(k), bool(std), init, db, cost))
+    for (k, std, init), (model, stats) in zip(configs, fit_kmeans_many(features, "Store", FEATURES, configs, seed=seed)):
+        if model is None:
+            rows.append((k, std, init, None, None))
+            continue
+        db = davies_bouldin_from_stats(model, stats)
+        rows.append((k, std, init, db, float(sum(s[2] for s in stats.values()))))
     return rows
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: adaptive execution (partition coalescing and
 # skew-join splitting), UTC wall-clock timestamps, ANSI arithmetic, no web UI.
@@ -61,3 +63,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint folder, defaulting to one under the (shared) warehouse folder."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return checkpoint_dir(spark, f"{warehouse}/_checkpoints")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and return a scan of it.
+
+    Later consumers read the stored columns (with pruning and pushdown)
+    instead of recomputing the plan, and the lineage is cut, so a lost
+    executor never replays the upstream work.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{label}_{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -154,8 +154,9 @@ def csv_read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
-        .option("emptyValue", "")
+        # Unquoted empty fields are NULL; a quoted "" is an empty string. A
+        # NUL null marker keeps the reader from folding the two together.
+        .option("nullValue", "\u0000")
         .schema(schema)
         .csv(path)
     )

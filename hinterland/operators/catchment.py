@@ -44,10 +44,17 @@ def catchment_pairs(
     area_key: str = census.AREA_KEY,
     area_point: str = census.CENTROID,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    density: DataFrame | None = None,
 ) -> DataFrame:
-    """Site-area pairs within ``radius_m``: ``_site``, the area columns, ``distance_m``."""
+    """Site-area pairs within ``radius_m``: ``_site``, the area columns, ``distance_m``.
+
+    ``density`` is an optional cheaper table holding (at least) every area
+    point, used only to find crowded cells; see :func:`within_distance_join`.
+    """
     pts = site_points(sites, site_key, site_lon, site_lat)
-    return within_distance_join(pts, areas, radius_m, "_site_point", area_point, area_key, "distance_m", rows_per_task)
+    return within_distance_join(
+        pts, areas, radius_m, "_site_point", area_point, area_key, "distance_m", rows_per_task, density
+    )
 
 
 def catchment_aggregate(
@@ -133,12 +140,13 @@ def catchment_profile(
     site_key: str = "store_id",
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     order: bool = True,
+    density: DataFrame | None = None,
 ) -> DataFrame:
     """``Store`` and the twelve catchment features, by population descending.
 
     ``areas`` is the attached area table (counts, ages, hectares, centroid).
     """
-    pairs = catchment_pairs(sites, areas, radius_m, site_key=site_key, rows_per_task=rows_per_task)
+    pairs = catchment_pairs(sites, areas, radius_m, site_key=site_key, rows_per_task=rows_per_task, density=density)
     out = catchment_aggregate(pairs, feature_sums(), feature_finals(corrected))
     out = out.withColumnRenamed("_site", "Store").select("Store", *census.FEATURES)
     if order:

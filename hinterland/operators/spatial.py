@@ -84,19 +84,24 @@ def cell_join(
     cell_size: float,
     large_key: str,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    density: tuple[DataFrame, list[Column]] | None = None,
 ) -> DataFrame:
     """Pairs of ``small`` and ``large`` rows whose 3-D vectors lie in adjacent cells.
 
     Every pair closer than ``cell_size`` (on each axis) is returned once;
     callers filter by the exact distance. ``large_key`` identifies rows of
-    ``large`` for salting. Output has the columns of both inputs.
+    ``large`` for salting. ``density`` optionally gives a cheaper table and
+    its vector that hold at least every row of ``large``; crowded cells are
+    then counted there, since an upper bound on a cell's rows is enough to
+    decide its salts. Output has the columns of both inputs.
     """
     spark = large.sparkSession
     large_c = large.withColumns(_cells(large_vector, cell_size))
     small_c = small.withColumn("_cells", F.explode(_neighbour_cells(small_vector, cell_size)))
     small_c = small_c.select("*", *[F.col("_cells")[n].alias(n) for n in _CELL]).drop("_cells")
 
-    hot = _hot_cells(spark, large_c, rows_per_task) if rows_per_task else None
+    counted = large_c if density is None else density[0].withColumns(_cells(density[1], cell_size))
+    hot = _hot_cells(spark, counted, rows_per_task) if rows_per_task else None
     if hot is None:
         joined = small_c.join(large_c, list(_CELL), "inner")
         return joined.drop(*_CELL)
@@ -123,13 +128,16 @@ def within_distance_join(
     large_key: str,
     distance_col: str = "distance_m",
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    density: DataFrame | None = None,
 ) -> DataFrame:
     """Every pair of points at most ``radius_m`` metres apart (great circle, inclusive).
 
     ``small`` is the side copied to neighbouring cells (the sites), ``large``
     the side that stays put (the areas). NULL points never pair. Columns of
     both sides are kept and ``distance_col`` is added. Column names of the
-    two sides must not clash.
+    two sides must not clash. ``density`` is an optional cheaper table with a
+    point column of the same name holding at least every point of ``large``
+    (such as all centroids), used only to count crowded cells.
     """
     chord = chord_for_distance(radius_m) * _CELL_PAD
     s = small.where(F.col(small_point).isNotNull())
@@ -142,6 +150,10 @@ def within_distance_join(
         min(chord, 2.0 * _CELL_PAD),
         large_key,
         rows_per_task,
+        # No filter on the density table: NULL points fall in a NULL cell that
+        # never matches, and a filter over a long projection chain would make
+        # the optimizer's constraint inference grow with every stage.
+        None if density is None else (density, unit_vector(F.col(large_point))),
     )
     pairs = pairs.withColumn(distance_col, haversine_m(F.col(small_point), F.col(large_point)))
     return pairs.where(F.col(distance_col) <= F.lit(float(radius_m)))

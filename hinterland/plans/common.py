@@ -11,7 +11,6 @@ from hinterland import census
 from hinterland.operators.catchment import catchment_pairs, catchment_profile
 from hinterland.operators.reshape import topic_categories
 from hinterland.plans import areas as area_plans
-from hinterland.session import materialize
 from hinterland.sources.tables import read_table
 from hinterland.sources.workspace import Workspace
 
@@ -69,22 +68,15 @@ class Inputs:
 
     @cached_property
     def attached(self) -> DataFrame:
-        """The attached area table, computed once per job and stored.
-
-        Several steps read it (the hot-cell count of the distance join, the
-        join itself, coverage reports), so it is written once instead of
-        re-running the census pivot for each of them.
-        """
-        return materialize(
-            area_plans.attach_geography(self.conflated, self.area_measures, self.centroids), "attached_areas"
-        )
+        """The attached area table (lazy: each consumer prunes it to its own columns)."""
+        return area_plans.attach_geography(self.conflated, self.area_measures, self.centroids)
 
     def pairs(self, radius_m: float = census.CATCHMENT_RADIUS_M) -> DataFrame:
         """Site-area pairs within the radius: ``_site``, area columns, ``distance_m``."""
-        return catchment_pairs(self.shops, self.attached, radius_m)
+        return catchment_pairs(self.shops, self.attached, radius_m, density=self.centroids)
 
     def features(self, corrected: bool = False, order: bool = True) -> DataFrame:
-        return catchment_profile(self.shops, self.attached, corrected=corrected, order=order)
+        return catchment_profile(self.shops, self.attached, corrected=corrected, order=order, density=self.centroids)
 
 
 def pop_expr() -> F.Column:

@@ -400,6 +400,8 @@ def fit_kmeans(
     """Fit k-means on the rows without NULL features; raise if fewer than k distinct vectors."""
     complete = complete_rows(df, features)
     std = fit_standardizer(complete, features) if standardize else identity_standardizer(features)
+    if init == "parallel":
+        return _fit_parallel(complete, std, k, standardize, seed, max_iter)
     points = model_points(complete, id_col, std).persist()
     try:
         seeds = seed_centres(points, k, seed, init)
@@ -412,6 +414,25 @@ def fit_kmeans(
     return KMeansModel(std, tuple(tuple(c) for c in centres[ALL]), standardize, init, seed, rounds, {"seed_ids": [i for i, _ in s]})
 
 
+def _fit_parallel(
+    complete: DataFrame, std: Standardizer, k: int, standardize: bool, seed: int, max_iter: int
+) -> KMeansModel:
+    """Large-k fit through MLlib's k-means (scalable k-means|| seeding).
+
+    k-means++ needs one pass per centre; for large k this delegates to
+    MLlib, whose seeding takes a few oversampling passes, and wraps its
+    centres in the same model object (ids 1..k in MLlib's order). Results
+    depend on partitioning, unlike the hash-seeded fit.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    vectors = complete.select(array_to_vector(F.array(*std.columns())).alias("features"))
+    fitted = KMeans(k=k, initMode="k-means||", seed=seed, maxIter=max_iter, tol=0.0).fit(vectors)
+    centres = tuple(tuple(float(x) for x in c) for c in fitted.clusterCenters())
+    return KMeansModel(std, centres, standardize, "parallel", seed, fitted.summary.numIter)
+
+
 def fit_kmeans_by_group(
     df: DataFrame,
     id_col: str,

@@ -118,3 +118,16 @@ def test_nearest_vectors_match_brute_force(spark):
             g = got[(qid, rank)]
             assert g[1] == pytest.approx(dist, abs=1e-9)
             assert g[0] == nid
+
+
+def test_parallel_seeding_obeys_the_laws(spark):
+    df, cols, x = _random_points(spark, n=200, d=4)
+    model = fit_kmeans(df, "id", cols, k=5, init="parallel", seed=3)
+    assert model.k == 5
+    z = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    c = np.array(model.centres)
+    labels = np.argmin(((z[:, None, :] - c[None]) ** 2).sum(-1), axis=1)
+    for j in range(len(c)):
+        members = z[labels == j]
+        if len(members):
+            assert np.allclose(members.mean(axis=0), c[j], atol=1e-6)

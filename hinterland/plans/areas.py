@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hinterland import census
-from hinterland.functions.geo import POINT_TYPE, make_point
+from hinterland.functions.geo import make_point
 from hinterland.functions.grid import reproject_grid
 from hinterland.operators.reshape import pivot_and_conflate, pivot_topics, topic_categories
 from hinterland.operators.update import add_columns, update_from
@@ -73,15 +73,18 @@ def site_geometry(shops: DataFrame) -> DataFrame:
 def attach_geography(areas: DataFrame, area_measures: DataFrame, centroids: DataFrame) -> DataFrame:
     """Add ``LandAreaHect``, ``LA22`` and ``centroid`` to each area by its code.
 
-    ``centroids`` already holds the point column. Unmatched areas keep NULLs;
-    a code with two rows in a source fails the job.
+    ``centroids`` holds WGS84 ``longitude`` and ``latitude``. Unmatched areas
+    keep NULLs; a code with two rows in a source fails the job. The
+    coordinates travel through the update as two doubles, so the grouping of
+    the source is a hash aggregate, and the point is built afterwards.
     """
     out = add_columns(
         areas,
         {
             census.LAND_HECTARES: T.DoubleType(),
             census.AUTHORITY: T.StringType(),
-            census.CENTROID: POINT_TYPE,
+            "_centroid_lon": T.DoubleType(),
+            "_centroid_lat": T.DoubleType(),
         },
     )
     out = update_from(
@@ -90,7 +93,12 @@ def attach_geography(areas: DataFrame, area_measures: DataFrame, centroids: Data
         (census.AREA_KEY, "oa21cd"),
         {census.LAND_HECTARES: "land_hectares", census.AUTHORITY: "ltla22nm"},
     )
-    return update_from(out, centroids, (census.AREA_KEY, "oa21cd"), {census.CENTROID: census.CENTROID})
+    out = update_from(
+        out, centroids, (census.AREA_KEY, "oa21cd"), {"_centroid_lon": "longitude", "_centroid_lat": "latitude"}
+    )
+    point = make_point("_centroid_lon", "_centroid_lat").alias(census.CENTROID)
+    keep = [F.col(f"`{c}`") for c in out.columns if c not in ("_centroid_lon", "_centroid_lat", census.CENTROID)]
+    return out.select(*keep, point)
 
 
 def attached_areas(

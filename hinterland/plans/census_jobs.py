@@ -13,6 +13,7 @@ from hinterland.operators.quality import expand_counted_groups
 from hinterland.operators.reshape import pivot_counts
 from hinterland.operators.update import add_columns, align_schema, update_all_from, update_from
 from hinterland.plans.common import Inputs, pop_expr, workspace_for
+from hinterland.session import materialize
 from hinterland.sources.tables import RAW_TABLES, header_report, load_manifest, read_tables
 from hinterland.sources.workspace import Workspace
 
@@ -66,23 +67,31 @@ def discover_pivot_categories(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pivot_census_topics(spark: SparkSession, base_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Write ``PVT_<topic>`` for the five topics (create-only) and return ``PVT_TS001``."""
+    """Write ``PVT_<topic>`` for the five topics (create-only) and return ``PVT_TS001``.
+
+    The long table is scanned and aggregated once for all five topics, with
+    a presence count per topic; the per-area result (about fifty times
+    smaller than the long table) is stored once and each topic's table is
+    then cut from it.
+    """
     ws = workspace_for(spark, workspace, "pivots")
     inputs = Inputs(spark, base_dir)
-    pivots = {
-        t: pivot_counts(
-            inputs.area_counts.where(F.col("topic") == F.lit(t)),
-            "output_areas",
-            "category_code",
-            "observation",
-            f"{t}Code",
-            inputs.categories[t],
-            census.AREA_KEY,
-        )
-        for t in census.TOPICS
-    }
-    for t, df in pivots.items():
-        ws.save(df, f"PVT_{t}", mode="create")
+    cats = inputs.categories
+    aggs = []
+    for t in census.TOPICS:
+        for c in cats[t]:
+            cond = (F.col("topic") == F.lit(t)) & (F.col("category_code") == F.lit(c))
+            aggs.append(F.sum(F.when(cond, F.col("observation"))).alias(census.topic_column(t, c)))
+        aggs.append(F.count(F.when(F.col("topic") == F.lit(t), F.lit(1))).alias(f"_has_{t}"))
+    wide = materialize(
+        inputs.area_counts.where(F.col("topic").isin(list(census.TOPICS)))
+        .groupBy(F.col("output_areas").alias(census.AREA_KEY))
+        .agg(*aggs),
+        "topic_pivots",
+    )
+    for t in census.TOPICS:
+        cols = [census.topic_column(t, c) for c in cats[t]]
+        ws.save(wide.where(F.col(f"_has_{t}") > 0).select(census.AREA_KEY, *cols), f"PVT_{t}", mode="create")
     return ws.table("PVT_TS001")
 
 

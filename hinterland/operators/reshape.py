@@ -194,3 +194,11 @@ def project(
     dropped = {resolve(c) for c in exclude}
     renames = {resolve(k): v for k, v in (rename or {}).items()}
     return df.select(*[_c(c).alias(renames.get(c, c)) for c in cols if c not in dropped])
+
+
+def order_results(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    """A total order by the given keys (names sort ascending; pass ``F.desc(...)`` for descending).
+
+    A saved table does not keep its order, so results are ordered on read.
+    """
+    return df.orderBy(*[F.col(f"`{k}`") if isinstance(k, str) else k for k in keys])

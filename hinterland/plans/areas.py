@@ -18,6 +18,7 @@ from hinterland.functions.geo import make_point
 from hinterland.functions.grid import reproject_grid
 from hinterland.operators.reshape import pivot_and_conflate, pivot_topics, topic_categories
 from hinterland.operators.update import add_columns, update_from
+from hinterland.session import materialize
 
 
 def age_table(area_ages: DataFrame) -> DataFrame:
@@ -34,6 +35,31 @@ def topic_pivots(area_counts: DataFrame, categories: Mapping[str, list] | None =
     return pivot_topics(area_counts, census.TOPICS, categories)
 
 
+def write_topic_pivots(workspace, area_counts: DataFrame, categories: Mapping[str, list], mode: str = "create") -> None:
+    """Write ``PVT_<topic>`` for the five topics from one aggregate of the long table.
+
+    The long table is scanned and aggregated once for all topics, with a
+    presence count per topic; the per-area result (about fifty times smaller
+    than the long table) is stored once and each topic's table is cut from
+    it, holding the areas that have any row of that topic.
+    """
+    aggs = []
+    for t in census.TOPICS:
+        for c in categories[t]:
+            cond = (F.col("topic") == F.lit(t)) & (F.col("category_code") == F.lit(c))
+            aggs.append(F.sum(F.when(cond, F.col("observation"))).alias(census.topic_column(t, c)))
+        aggs.append(F.count(F.when(F.col("topic") == F.lit(t), F.lit(1))).alias(f"_has_{t}"))
+    wide = materialize(
+        area_counts.where(F.col("topic").isin(list(census.TOPICS)))
+        .groupBy(F.col("output_areas").alias(census.AREA_KEY))
+        .agg(*aggs),
+        "topic_pivots",
+    )
+    for t in census.TOPICS:
+        cols = [census.topic_column(t, c) for c in categories[t]]
+        workspace.save(wide.where(F.col(f"_has_{t}") > 0).select(census.AREA_KEY, *cols), f"PVT_{t}", mode=mode)
+
+
 def conflated_areas(
     area_counts: DataFrame,
     area_ages: DataFrame,

@@ -12,8 +12,8 @@ from hinterland import census
 from hinterland.operators.quality import expand_counted_groups
 from hinterland.operators.reshape import pivot_counts
 from hinterland.operators.update import add_columns, align_schema, update_all_from, update_from
+from hinterland.plans import areas as area_plans
 from hinterland.plans.common import Inputs, pop_expr, workspace_for
-from hinterland.session import materialize
 from hinterland.sources.tables import RAW_TABLES, header_report, load_manifest, read_tables
 from hinterland.sources.workspace import Workspace
 
@@ -76,22 +76,7 @@ def pivot_census_topics(spark: SparkSession, base_dir: str, workspace: Workspace
     """
     ws = workspace_for(spark, workspace, "pivots")
     inputs = Inputs(spark, base_dir)
-    cats = inputs.categories
-    aggs = []
-    for t in census.TOPICS:
-        for c in cats[t]:
-            cond = (F.col("topic") == F.lit(t)) & (F.col("category_code") == F.lit(c))
-            aggs.append(F.sum(F.when(cond, F.col("observation"))).alias(census.topic_column(t, c)))
-        aggs.append(F.count(F.when(F.col("topic") == F.lit(t), F.lit(1))).alias(f"_has_{t}"))
-    wide = materialize(
-        inputs.area_counts.where(F.col("topic").isin(list(census.TOPICS)))
-        .groupBy(F.col("output_areas").alias(census.AREA_KEY))
-        .agg(*aggs),
-        "topic_pivots",
-    )
-    for t in census.TOPICS:
-        cols = [census.topic_column(t, c) for c in cats[t]]
-        ws.save(wide.where(F.col(f"_has_{t}") > 0).select(census.AREA_KEY, *cols), f"PVT_{t}", mode="create")
+    area_plans.write_topic_pivots(ws, inputs.area_counts, inputs.categories, mode="create")
     return ws.table("PVT_TS001")
 
 

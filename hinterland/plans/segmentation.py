@@ -260,10 +260,8 @@ class Segmentation:
 
     def _step_pivot_census_topics(self) -> None:
         counts = self.ws.table("area_counts")
-        cats = topic_categories(counts, census.TOPICS)
-        for t, df in area_plans.topic_pivots(counts, cats).items():
-            # A partial table from an interrupted run is replaced.
-            self.ws.save(df, f"PVT_{t}", mode="replace")
+        # A partial table from an interrupted run is replaced.
+        area_plans.write_topic_pivots(self.ws, counts, topic_categories(counts, census.TOPICS), mode="replace")
 
     def _step_conflate_census_areas(self) -> None:
         pivots = [self.ws.table(f"PVT_{t}") for t in census.TOPICS]

@@ -159,6 +159,23 @@ def within_distance_join(
     return pairs.where(F.col(distance_col) <= F.lit(float(radius_m)))
 
 
+def _typical_spacing(points: DataFrame, point: str, floor_m: float = 500.0) -> float:
+    """Square root of the bounding box's area per point, in metres."""
+    r = points.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.col(point)["lat"]).alias("lat0"),
+        F.max(F.col(point)["lat"]).alias("lat1"),
+        F.min(F.col(point)["lon"]).alias("lon0"),
+        F.max(F.col(point)["lon"]).alias("lon1"),
+    ).collect()[0]
+    if not r["n"]:
+        return math.pi * EARTH_RADIUS_M
+    height = math.radians(r["lat1"] - r["lat0"]) * EARTH_RADIUS_M
+    mid = math.radians((r["lat0"] + r["lat1"]) / 2)
+    width = math.radians(r["lon1"] - r["lon0"]) * EARTH_RADIUS_M * max(math.cos(mid), 0.01)
+    return max(floor_m, math.sqrt(max(height, floor_m) * max(width, floor_m) / r["n"]))
+
+
 def nearest_neighbour(
     queries: DataFrame,
     candidates: DataFrame,
@@ -166,7 +183,7 @@ def nearest_neighbour(
     query_point: str,
     candidate_key: str,
     candidate_point: str,
-    start_radius_m: float = 10_000.0,
+    start_radius_m: float | None = None,
     growth: float = 4.0,
     distance_col: str = "distance_m",
     queries_are_small: bool = False,
@@ -181,13 +198,19 @@ def nearest_neighbour(
     lineage stays short and a lost executor recomputes only one round.
 
     ``queries_are_small`` says which side is copied to neighbouring cells.
+    Without ``start_radius_m`` the first radius is the typical spacing of
+    the candidates (the square root of their bounding box's area per
+    candidate, from one small aggregate), so most queries finish in the
+    first round.
     Returns ``query_key, candidate_key, distance_col``; queries with a NULL
     point, or with no candidate at all, have no row.
     """
     ensure_checkpoint_dir(queries.sparkSession)
-    remaining = queries.select(query_key, query_point).where(F.col(query_point).isNotNull())
-    cands = candidates.select(candidate_key, candidate_point).where(F.col(candidate_point).isNotNull())
-    radius = float(start_radius_m)
+    # Both sides are reduced to key and point and stored once, so later
+    # rounds do not re-run the plans that produced them.
+    remaining = queries.select(query_key, query_point).where(F.col(query_point).isNotNull()).checkpoint()
+    cands = candidates.select(candidate_key, candidate_point).where(F.col(candidate_point).isNotNull()).checkpoint()
+    radius = float(start_radius_m) if start_radius_m else _typical_spacing(cands, candidate_point)
     max_radius = math.pi * EARTH_RADIUS_M
     found: list[DataFrame] = []
     while True:

@@ -94,7 +94,7 @@ def nearest_site_per_area(spark: SparkSession, base_dir: str) -> DataFrame:
     sites = site_points(inputs.shops).select(F.col("_site").alias("store_id"), F.col("_site_point"))
     return nearest_neighbour(
         areas, sites, census.AREA_KEY, census.CENTROID, "store_id", "_site_point",
-        start_radius_m=census.CATCHMENT_RADIUS_M, queries_are_small=False,
+        queries_are_small=False,
     )
 
 
@@ -105,7 +105,7 @@ def site_nearest_area(spark: SparkSession, base_dir: str) -> DataFrame:
     sites = site_points(inputs.shops).select(F.col("_site").alias("store_id"), F.col("_site_point"))
     best = nearest_neighbour(
         sites, areas, "store_id", "_site_point", census.AREA_KEY, census.CENTROID,
-        start_radius_m=2_000.0, queries_are_small=True,
+        queries_are_small=True,
     )
     authority = areas.select(census.AREA_KEY, census.AUTHORITY)
     return best.join(authority, census.AREA_KEY, "left").select(

@@ -41,6 +41,16 @@ def _write_batch(path: str):
     return write
 
 
+def register_sink(ws: Workspace, sink: str, table: str) -> None:
+    """Expose a sink folder as a table of the workspace (one partition per micro-batch)."""
+    spark = ws.spark
+    name = ws.qualified(table)
+    if not ws.exists(table):
+        spark.catalog.createTable(f"{ws.database}.{table}", path=sink, source="parquet")
+    spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
+
+
 def latest_per_key(spark: SparkSession, sink: str, key: str, columns: list[str]) -> DataFrame:
     """The sink's row of the latest batch for each key."""
     df = spark.read.parquet(sink)
@@ -88,6 +98,7 @@ def stream_site_catchment_population(spark: SparkSession, base_dir: str, workspa
     ws = workspace_for(spark, workspace, "stream")
     q, sink = site_population_stream(spark, base_dir, ws)
     run_to_end(q)
+    register_sink(ws, sink, "site_population_sink")
     return latest_per_key(spark, sink, "Store", ["k10_OAs", "K10Totalpop"])
 
 
@@ -122,6 +133,7 @@ def stream_census_pivot(spark: SparkSession, base_dir: str, workspace: Workspace
     ws = workspace_for(spark, workspace, "stream")
     q, sink, cols = census_pivot_stream(spark, base_dir, ws)
     run_to_end(q)
+    register_sink(ws, sink, "census_pivot_sink")
     return latest_per_key(spark, sink, census.AREA_KEY, cols)
 
 
@@ -152,4 +164,5 @@ def stream_score_arriving_sites(spark: SparkSession, base_dir: str, workspace: W
     ws = workspace_for(spark, workspace, "stream")
     q, sink = scoring_stream(spark, base_dir, ws)
     run_to_end(q)
+    register_sink(ws, sink, "scored_sites_sink")
     return latest_per_key(spark, sink, "StoreID", ["Cluster", "PCA_X", "PCA_Y"])

@@ -131,3 +131,16 @@ def test_parallel_seeding_obeys_the_laws(spark):
         members = z[labels == j]
         if len(members):
             assert np.allclose(members.mean(axis=0), c[j], atol=1e-6)
+
+
+def test_sweep_has_every_combination_once(spark, data_dir):
+    from hinterland.plans.models import kmeans_sweep
+
+    rows = kmeans_sweep(spark, str(data_dir / "sf0.01")).collect()
+    keys = {(r["k"], r["standardized"], r["init"]) for r in rows}
+    assert len(rows) == len(keys) == 44
+    assert all(r["cost"] is not None and r["cost"] >= 0 for r in rows)
+    for std in (True, False):
+        for init in ("kmeans++", "random"):
+            costs = [r["cost"] for r in sorted(rows, key=lambda r: r["k"]) if r["standardized"] == std and r["init"] == init]
+            assert costs[-1] <= costs[0]

@@ -148,7 +148,7 @@ def catchment_accommodation_shares(spark: SparkSession, base_dir: str) -> DataFr
     """Households of each accommodation type within 10 km of each site, with shares."""
     inputs = Inputs(spark, base_dir)
     codes = [c for c in inputs.categories["TS044"] if c >= 1]
-    pairs = inputs.pairs()
+    pairs = inputs.pairs(all_cells=True)
     sums = pairs.groupBy("_site").agg(
         *[F.sum(census.topic_column("TS044", c)).alias(f"_c{c}") for c in codes]
     )
@@ -166,7 +166,7 @@ def catchment_socio_economic_shares(
     within one topic add up to 1.
     """
     inputs = Inputs(spark, base_dir)
-    pairs = inputs.pairs()
+    pairs = inputs.pairs(all_cells=True)
     aggs, per_topic = [], {}
     for t in topics:
         codes = inputs.categories[t]
@@ -239,7 +239,7 @@ def approx_reached_area_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, base_dir)
     reached_keys = inputs.pairs().select(census.AREA_KEY).distinct()
-    reached = inputs.attached.join(reached_keys, census.AREA_KEY, "left_semi")
+    reached = inputs.areas.join(reached_keys, census.AREA_KEY, "left_semi")
     return reached.agg(
         F.count(F.lit(1)).alias("est_areas"), F.sum(pop_expr()).cast("bigint").alias("est_population")
     )
@@ -270,7 +270,7 @@ def incremental_catchments(
     new_sites = inputs.shops.join(existing, inputs.shops["store_id"] == existing["Store"], "left_anti")
     from hinterland.operators.catchment import catchment_profile
 
-    rows = catchment_profile(new_sites, inputs.attached, order=False)
+    rows = catchment_profile(new_sites, inputs.areas, order=False)
     # Reading and appending the same table: materialise the new rows first.
     staged = workspace.save(rows, f"_{table}_new", mode="replace")
     workspace.save(staged, table, mode="append")

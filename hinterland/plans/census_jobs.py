@@ -272,7 +272,7 @@ def census_topic_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def authority_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per local authority: areas, residents, land, density and young and old age shares."""
-    areas = Inputs(spark, base_dir).attached
+    areas = Inputs(spark, base_dir).areas
     young = census.band_columns(0, 14)
     old = census.band_columns(65, 200)
     agg = areas.groupBy(census.AUTHORITY).agg(
@@ -305,7 +305,7 @@ def densest_areas_top100(spark: SparkSession, base_dir: str, n: int = 100) -> Da
 
     A top-n sort: each task keeps its own best ``n`` before one final merge.
     """
-    areas = Inputs(spark, base_dir).attached
+    areas = Inputs(spark, base_dir).areas
     dense = areas.where(F.col(census.AGE_TOTAL).isNotNull() & (F.col(census.LAND_HECTARES) > 0)).select(
         census.AREA_KEY,
         census.AUTHORITY,

@@ -15,6 +15,12 @@ from hinterland.sources.tables import read_table
 from hinterland.sources.workspace import Workspace
 
 
+# Pivot cells that the catchment features and area reports read: residence
+# type codes 1 and 2 and accommodation type codes 1 and 2. The other topics
+# only decide which areas are present in every topic.
+FEATURE_CATEGORIES: dict[str, list[int]] = {"TS001": [1, 2], "TS044": [1, 2], "TS062": [], "TS063": [], "TS066": []}
+
+
 class Inputs:
     """Lazily built tables of one job over the raw tables in ``base_dir``.
 
@@ -71,12 +77,26 @@ class Inputs:
         """The attached area table (lazy: each consumer prunes it to its own columns)."""
         return area_plans.attach_geography(self.conflated, self.area_measures, self.centroids)
 
-    def pairs(self, radius_m: float = census.CATCHMENT_RADIUS_M) -> DataFrame:
-        """Site-area pairs within the radius: ``_site``, area columns, ``distance_m``."""
-        return catchment_pairs(self.shops, self.attached, radius_m, density=self.centroids)
+    @cached_property
+    def areas(self) -> DataFrame:
+        """The attached area table with only the pivot cells that features read.
+
+        Same rows as :attr:`attached`; knowing the cells up front saves the
+        category-discovery scan of the long table.
+        """
+        conflated = area_plans.conflated_areas(self.area_counts, self.area_ages, FEATURE_CATEGORIES)
+        return area_plans.attach_geography(conflated, self.area_measures, self.centroids)
+
+    def pairs(self, radius_m: float = census.CATCHMENT_RADIUS_M, all_cells: bool = False) -> DataFrame:
+        """Site-area pairs within the radius: ``_site``, area columns, ``distance_m``.
+
+        ``all_cells`` carries every pivot cell of the five topics on the area side.
+        """
+        areas = self.attached if all_cells else self.areas
+        return catchment_pairs(self.shops, areas, radius_m, density=self.centroids)
 
     def features(self, corrected: bool = False, order: bool = True) -> DataFrame:
-        return catchment_profile(self.shops, self.attached, corrected=corrected, order=order, density=self.centroids)
+        return catchment_profile(self.shops, self.areas, corrected=corrected, order=order, density=self.centroids)
 
 
 def pop_expr() -> F.Column:

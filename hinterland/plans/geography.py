@@ -33,7 +33,7 @@ def export_area_centroids_csv(spark: SparkSession, base_dir: str, workspace: Wor
 
 
 def _areas_with_centroid(inputs: Inputs) -> DataFrame:
-    return inputs.attached.where(F.col(census.CENTROID).isNotNull())
+    return inputs.areas.where(F.col(census.CENTROID).isNotNull())
 
 
 def area_site_reach(spark: SparkSession, base_dir: str) -> DataFrame:

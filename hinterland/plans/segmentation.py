@@ -173,7 +173,7 @@ def upsert_site_clusters(spark: SparkSession, base_dir: str, workspace: Workspac
     inputs = Inputs(spark, base_dir)
     km = KMeansModel.load(spark, workspace.path("models", "kmeans"))
     pca = PCAModel.load(spark, workspace.path("models", "pca"))
-    feats = catchment_profile(batch, inputs.attached, order=False)
+    feats = catchment_profile(batch, inputs.areas, order=False)
     fresh = final_clusters(cluster_plot(feats, km, pca), area_plans.site_geometry(batch))
     current = workspace.table(FINAL_TABLE)
     ids = batch.select(F.col("store_id").alias("StoreID"))

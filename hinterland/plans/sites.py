@@ -111,7 +111,7 @@ def validate_and_quarantine_shops(spark: SparkSession, base_dir: str, workspace:
 def postcode_lookup_current(spark: SparkSession, base_dir: str, day: str = census.CENSUS_DAY) -> DataFrame:
     """Postcodes live on census day: introduced by then and not terminated before it."""
     pc = Inputs(spark, base_dir).postcodes
-    t = F.to_timestamp(F.lit(day))
+    t = F.lit(day).cast("timestamp_ntz")
     live = (F.col("introduced") <= t) & (F.col("terminated").isNull() | (F.col("terminated") > t))
     return pc.where(live).select("pcds", "oa21cd", "latitude", "longitude")
 

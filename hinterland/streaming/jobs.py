@@ -71,7 +71,7 @@ def site_population_stream(spark: SparkSession, base_dir: str, ws: Workspace, na
     The static area table is written once before the stream starts, so each
     micro-batch joins against a stored table instead of re-deriving it.
     """
-    areas = ws.save(Inputs(spark, base_dir).attached, f"{name}_areas", mode="replace")
+    areas = ws.save(Inputs(spark, base_dir).areas, f"{name}_areas", mode="replace")
     sink = ws.path("sinks", name)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -141,7 +141,7 @@ def scoring_stream(spark: SparkSession, base_dir: str, ws: Workspace, name: str
     """Start the stream that scores arriving sites with the workspace's saved models."""
     km: KMeansModel = kmeans_model(spark, base_dir, ws)
     pca: PCAModel = pca_model(spark, base_dir, ws)
-    areas = ws.save(Inputs(spark, base_dir).attached, f"{name}_areas", mode="replace")
+    areas = ws.save(Inputs(spark, base_dir).areas, f"{name}_areas", mode="replace")
     sink = ws.path("sinks", name)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

@@ -1,12 +1,10 @@
 """Skew handling, ring search, chunked expansion, CSV round trips, workspaces and stream restarts."""
 
-import math
 import tempfile
 from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from hinterland.functions.geo import make_point
 from hinterland.operators.catchment import site_points
@@ -61,7 +59,7 @@ def test_chunked_expansion_restores_every_copy(spark):
 def test_csv_load_handles_bom_crlf_quotes_and_spaces(spark):
     folder = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     # Made-up site rows for the test, with the traits of a hand-made spreadsheet export.
-    text = "﻿StoreID,Store Name,Addr1,Latitude\r\nSX1,Corner Shop ,\"1, High St\",52.5\r\nsx2,O’Brien’s,,51.25\r\n"
+    text = "\ufeffStoreID,Store Name,Addr1,Latitude\r\nSX1,Corner Shop ,\"1, High St\",52.5\r\nsx2,O’Brien’s,,51.25\r\n"
     (folder / "sites.csv").write_text(text, encoding="utf-8")
     df = normalize_headers(csv_load(spark, str(folder / "sites.csv")))
     assert df.columns == ["StoreID", "Store_Name", "Addr1", "Latitude"]

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Airy 1830 ellipsoid and the National Grid projection.
@@ -46,136 +46,111 @@ def _airy():
     return e2, n
 
 
-def _meridional_arc(phi: Column) -> Column:
-    """Distance along the central meridian from the true origin to latitude ``phi``."""
+def _meridional_arc(phi: str) -> str:
+    """SQL for the meridional arc from the true origin to latitude ``phi`` (a column name)."""
     _, n = _airy()
     phi0 = math.radians(GRID_LAT0_DEG)
-    d = phi - phi0
-    s = phi + phi0
+    d, s = f"({phi} - {phi0!r})", f"({phi} + {phi0!r})"
     c1 = 1 + n + 1.25 * n**2 + 1.25 * n**3
     c2 = 3 * n + 3 * n**2 + 21.0 / 8.0 * n**3
     c3 = 15.0 / 8.0 * n**2 + 15.0 / 8.0 * n**3
     c4 = 35.0 / 24.0 * n**3
-    return F.lit(AIRY_B * GRID_F0) * (
-        F.lit(c1) * d
-        - F.lit(c2) * F.sin(d) * F.cos(s)
-        + F.lit(c3) * F.sin(d * 2) * F.cos(s * 2)
-        - F.lit(c4) * F.sin(d * 3) * F.cos(s * 3)
+    return (
+        f"{AIRY_B * GRID_F0!r} * ({c1!r} * {d} - {c2!r} * sin({d}) * cos({s})"
+        f" + {c3!r} * sin(2 * {d}) * cos(2 * {s}) - {c4!r} * sin(3 * {d}) * cos(3 * {s}))"
     )
 
 
-def reproject_grid(
-    df: DataFrame,
-    x: str = "x",
-    y: str = "y",
-    lat_out: str = "latitude",
-    lon_out: str = "longitude",
-) -> DataFrame:
-    """Append WGS84 ``latitude`` then ``longitude`` (degrees) computed from grid ``x``, ``y``.
-
-    NULL easting or northing gives NULL coordinates. All input columns are kept.
-    """
+def _stages(x: str, y: str) -> list[dict[str, str]]:
+    """The conversion as successive groups of named SQL expressions."""
     e2, _ = _airy()
     af0 = AIRY_A * GRID_F0
     phi0 = math.radians(GRID_LAT0_DEG)
     lam0 = math.radians(GRID_LON0_DEG)
     p = "_bng_"
-    out = df.withColumns(
-        {
-            f"{p}e": F.col(x).cast("double") - F.lit(GRID_E0),
-            f"{p}n": F.col(y).cast("double") - F.lit(GRID_N0),
-        }
-    )
-    out = out.withColumn(f"{p}phi0", F.col(f"{p}n") / F.lit(af0) + F.lit(phi0))
+    stages: list[dict[str, str]] = [
+        {f"{p}e": f"CAST(`{x}` AS DOUBLE) - {GRID_E0!r}", f"{p}n": f"CAST(`{y}` AS DOUBLE) - ({GRID_N0!r})"},
+        {f"{p}phi0": f"{p}n / {af0!r} + {phi0!r}"},
+    ]
     for i in range(MERIDIAN_ROUNDS):
-        prev = F.col(f"{p}phi{i}")
-        out = out.withColumn(
-            f"{p}phi{i + 1}", prev + (F.col(f"{p}n") - _meridional_arc(prev)) / F.lit(af0)
-        )
-    phi = F.col(f"{p}phi{MERIDIAN_ROUNDS}")
-    out = out.withColumns(
+        prev = f"{p}phi{i}"
+        stages.append({f"{p}phi{i + 1}": f"{prev} + ({p}n - {_meridional_arc(prev)}) / {af0!r}"})
+    phi = f"{p}phi{MERIDIAN_ROUNDS}"
+    stages.append({f"{p}t": f"tan({phi})", f"{p}sec": f"1.0 / cos({phi})", f"{p}w": f"1.0 - {e2!r} * pow(sin({phi}), 2)"})
+    stages.append({f"{p}nu": f"{af0!r} / sqrt({p}w)", f"{p}rho": f"{af0 * (1 - e2)!r} / pow({p}w, 1.5)"})
+    t, sec, nu, rho = f"{p}t", f"{p}sec", f"{p}nu", f"{p}rho"
+    eta2 = f"({nu} / {rho} - 1.0)"
+    t2 = f"({t} * {t})"
+    stages.append(
         {
-            f"{p}t": F.tan(phi),
-            f"{p}sec": F.lit(1.0) / F.cos(phi),
-            f"{p}w": F.lit(1.0) - F.lit(e2) * F.pow(F.sin(phi), 2),
+            f"{p}c7": f"{t} / ({rho} * {nu} * 2)",
+            f"{p}c8": f"{t} / ({rho} * pow({nu}, 3) * 24) * ({t2} * 3 + {eta2} - {t2} * {eta2} * 9 + 5)",
+            f"{p}c9": f"{t} / ({rho} * pow({nu}, 5) * 720) * ({t2} * 90 + {t2} * {t2} * 45 + 61)",
+            f"{p}c10": f"{sec} / {nu}",
+            f"{p}c11": f"{sec} / (pow({nu}, 3) * 6) * ({nu} / {rho} + {t2} * 2)",
+            f"{p}c12": f"{sec} / (pow({nu}, 5) * 120) * ({t2} * 28 + {t2} * {t2} * 24 + 5)",
+            f"{p}c12a": f"{sec} / (pow({nu}, 7) * 5040) * ({t2} * 662 + {t2} * {t2} * 1320 + {t2} * {t2} * {t2} * 720 + 61)",
         }
     )
-    t, sec, w = F.col(f"{p}t"), F.col(f"{p}sec"), F.col(f"{p}w")
-    out = out.withColumns(
+    e = f"{p}e"
+    stages.append(
         {
-            f"{p}nu": F.lit(af0) / F.sqrt(w),
-            f"{p}rho": F.lit(af0 * (1 - e2)) / F.pow(w, 1.5),
+            f"{p}lat36": f"{phi} - {p}c7 * pow({e}, 2) + {p}c8 * pow({e}, 4) - {p}c9 * pow({e}, 6)",
+            f"{p}lon36": f"{lam0!r} + {p}c10 * {e} - {p}c11 * pow({e}, 3) + {p}c12 * pow({e}, 5) - {p}c12a * pow({e}, 7)",
         }
     )
-    nu, rho = F.col(f"{p}nu"), F.col(f"{p}rho")
-    eta2 = nu / rho - F.lit(1.0)
-    t2 = t * t
-    t4 = t2 * t2
-    t6 = t4 * t2
-    out = out.withColumns(
+    lat36, lon36 = f"{p}lat36", f"{p}lon36"
+    stages.append({f"{p}nua": f"{AIRY_A!r} / sqrt(1.0 - {e2!r} * pow(sin({lat36}), 2))"})
+    stages.append(
         {
-            f"{p}c7": t / (rho * nu * 2),
-            f"{p}c8": t / (rho * F.pow(nu, 3) * 24) * (t2 * 3 + eta2 - t2 * eta2 * 9 + 5),
-            f"{p}c9": t / (rho * F.pow(nu, 5) * 720) * (t2 * 90 + t4 * 45 + 61),
-            f"{p}c10": sec / nu,
-            f"{p}c11": sec / (F.pow(nu, 3) * 6) * (nu / rho + t2 * 2),
-            f"{p}c12": sec / (F.pow(nu, 5) * 120) * (t2 * 28 + t4 * 24 + 5),
-            f"{p}c12a": sec / (F.pow(nu, 7) * 5040) * (t2 * 662 + t4 * 1320 + t6 * 720 + 61),
+            f"{p}x1": f"{p}nua * cos({lat36}) * cos({lon36})",
+            f"{p}y1": f"{p}nua * cos({lat36}) * sin({lon36})",
+            f"{p}z1": f"{p}nua * {1 - e2!r} * sin({lat36})",
         }
     )
-    e = F.col(f"{p}e")
-    c = {k: F.col(f"{p}{k}") for k in ("c7", "c8", "c9", "c10", "c11", "c12", "c12a")}
-    out = out.withColumns(
-        {
-            f"{p}lat36": phi
-            - c["c7"] * F.pow(e, 2)
-            + c["c8"] * F.pow(e, 4)
-            - c["c9"] * F.pow(e, 6),
-            f"{p}lon36": F.lit(lam0)
-            + c["c10"] * e
-            - c["c11"] * F.pow(e, 3)
-            + c["c12"] * F.pow(e, 5)
-            - c["c12a"] * F.pow(e, 7),
-        }
-    )
-    # Cartesian coordinates on Airy 1830 at height 0.
-    lat36, lon36 = F.col(f"{p}lat36"), F.col(f"{p}lon36")
-    out = out.withColumn(f"{p}nua", F.lit(AIRY_A) / F.sqrt(F.lit(1.0) - F.lit(e2) * F.pow(F.sin(lat36), 2)))
-    nua = F.col(f"{p}nua")
-    out = out.withColumns(
-        {
-            f"{p}x1": nua * F.cos(lat36) * F.cos(lon36),
-            f"{p}y1": nua * F.cos(lat36) * F.sin(lon36),
-            f"{p}z1": nua * F.lit(1 - e2) * F.sin(lat36),
-        }
-    )
-    # Helmert shift to WGS84 Cartesian coordinates.
     tx, ty, tz = HELMERT_T
     rx, ry, rz = (math.radians(v / 3600.0) for v in HELMERT_R_ARCSEC)
     s1 = 1.0 + HELMERT_S_PPM * 1e-6
-    x1, y1, z1 = F.col(f"{p}x1"), F.col(f"{p}y1"), F.col(f"{p}z1")
-    out = out.withColumns(
+    x1, y1, z1 = f"{p}x1", f"{p}y1", f"{p}z1"
+    stages.append(
         {
-            f"{p}x2": F.lit(tx) + x1 * s1 - y1 * rz + z1 * ry,
-            f"{p}y2": F.lit(ty) + x1 * rz + y1 * s1 - z1 * rx,
-            f"{p}z2": F.lit(tz) - x1 * ry + y1 * rx + z1 * s1,
+            f"{p}x2": f"{tx!r} + {x1} * {s1!r} - {y1} * {rz!r} + {z1} * {ry!r}",
+            f"{p}y2": f"({ty!r}) + {x1} * {rz!r} + {y1} * {s1!r} - {z1} * {rx!r}",
+            f"{p}z2": f"{tz!r} - {x1} * {ry!r} + {y1} * {rx!r} + {z1} * {s1!r}",
         }
     )
-    # Back to geodetic coordinates on WGS84.
     f = 1.0 / WGS84_INV_F
     e2w = f * (2 - f)
-    x2, y2, z2 = F.col(f"{p}x2"), F.col(f"{p}y2"), F.col(f"{p}z2")
-    out = out.withColumn(f"{p}p", F.sqrt(x2 * x2 + y2 * y2))
-    pp = F.col(f"{p}p")
-    out = out.withColumn(f"{p}g0", F.atan2(z2, pp * (1 - e2w)))
+    x2, y2, z2 = f"{p}x2", f"{p}y2", f"{p}z2"
+    stages.append({f"{p}p": f"sqrt({x2} * {x2} + {y2} * {y2})"})
+    stages.append({f"{p}g0": f"atan2({z2}, {p}p * {1 - e2w!r})"})
     for i in range(GEODETIC_ROUNDS):
-        prev = F.col(f"{p}g{i}")
-        nu_w = F.lit(WGS84_A) / F.sqrt(F.lit(1.0) - F.lit(e2w) * F.pow(F.sin(prev), 2))
-        out = out.withColumn(f"{p}g{i + 1}", F.atan2(z2 + F.lit(e2w) * nu_w * F.sin(prev), pp))
+        g = f"{p}g{i}"
+        nu_w = f"({WGS84_A!r} / sqrt(1.0 - {e2w!r} * pow(sin({g}), 2)))"
+        stages.append({f"{p}g{i + 1}": f"atan2({z2} + {e2w!r} * {nu_w} * sin({g}), {p}p)"})
+    return stages
+
+
+def reproject_grid(
+    df: DataFrame,
+    x: str = "x",
+    y: str = "y",
+    lat_out: str = "latitude",
+    lon_out: str = "longitude",
+) -> DataFrame:
+    """Append WGS84 ``latitude`` then ``longitude`` (degrees) computed from grid ``x``, ``y``.
+
+    NULL easting or northing gives NULL coordinates. All input columns are kept.
+    The stages are SQL expressions, parsed once each.
+    """
+    out = df
+    for stage in _stages(x, y):
+        out = out.withColumns({name: F.expr(sql) for name, sql in stage.items()})
+    p = "_bng_"
     out = out.withColumns(
         {
-            lat_out: F.degrees(F.col(f"{p}g{GEODETIC_ROUNDS}")),
-            lon_out: F.degrees(F.atan2(y2, x2)),
+            lat_out: F.expr(f"degrees({p}g{GEODETIC_ROUNDS})"),
+            lon_out: F.expr(f"degrees(atan2({p}y2, {p}x2))"),
         }
     )
     return out.drop(*[c for c in out.columns if c.startswith(p)])

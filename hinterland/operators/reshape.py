@@ -89,7 +89,7 @@ def pivot_counts(
     names = [category_column(prefix, c) for c in cats]
     if len(set(n.lower() for n in names)) != len(names):
         raise ValueError(f"pivot column names collide: {names}")
-    aggs = [F.sum(F.when(_c(category) == F.lit(c), _c(value))).alias(n) for c, n in zip(cats, names)]
+    aggs = [conditional_sum_sql([(category, c)], value, n) for c, n in zip(cats, names)]
     return df.groupBy(_c(id_col).alias(id_alias or id_col)).agg(*aggs)
 
 
@@ -140,6 +140,28 @@ def conflate(
     return reduce(step, others, base)
 
 
+def _sql_text(value) -> str:
+    """A SQL literal for a string or number."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(value)
+
+
+def conditional_sum_sql(conditions: Sequence[tuple[str, object]], value: str, alias: str) -> Column:
+    """``sum(CASE WHEN c1 = v1 AND ... THEN value END) AS alias`` as one parsed expression.
+
+    Written as SQL text so that building a wide pivot costs one parse per
+    cell rather than a chain of column calls.
+    """
+    cond = " AND ".join(f"`{c}` = {_sql_text(v)}" for c, v in conditions)
+    return F.expr(f"sum(CASE WHEN {cond} THEN `{value}` END) AS `{alias}`")
+
+
+def presence_count_sql(column: str, value, alias: str) -> Column:
+    """``count(CASE WHEN column = value THEN 1 END) AS alias`` as one parsed expression."""
+    return F.expr(f"count(CASE WHEN `{column}` = {_sql_text(value)} THEN 1 END) AS `{alias}`")
+
+
 def pivot_and_conflate(
     long_df: DataFrame,
     categories: Mapping[str, Sequence],
@@ -156,15 +178,12 @@ def pivot_and_conflate(
     table is scanned and shuffled once: every cell is a conditional sum and
     an id is kept only when it has a row of every topic.
     """
-    aggs: list[Column] = []
-    for t in topics:
-        for c in categories[t]:
-            aggs.append(
-                F.sum(
-                    F.when((F.col(topic_col) == F.lit(t)) & (F.col(code_col) == F.lit(c)), F.col(value_col))
-                ).alias(census.topic_column(t, c))
-            )
-    present = [F.count(F.when(F.col(topic_col) == F.lit(t), F.lit(1))).alias(f"_has_{t}") for t in topics]
+    aggs = [
+        conditional_sum_sql([(topic_col, t), (code_col, c)], value_col, census.topic_column(t, c))
+        for t in topics
+        for c in categories[t]
+    ]
+    present = [presence_count_sql(topic_col, t, f"_has_{t}") for t in topics]
     wide = long_df.where(F.col(topic_col).isin(list(topics))).groupBy(
         F.col(id_col).alias(id_alias)
     ).agg(*aggs, *present)

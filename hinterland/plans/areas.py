@@ -16,7 +16,13 @@ from pyspark.sql import types as T
 from hinterland import census
 from hinterland.functions.geo import make_point
 from hinterland.functions.grid import reproject_grid
-from hinterland.operators.reshape import pivot_and_conflate, pivot_topics, topic_categories
+from hinterland.operators.reshape import (
+    conditional_sum_sql,
+    pivot_and_conflate,
+    pivot_topics,
+    presence_count_sql,
+    topic_categories,
+)
 from hinterland.operators.update import add_columns, update_from
 from hinterland.session import materialize
 
@@ -46,9 +52,8 @@ def write_topic_pivots(workspace, area_counts: DataFrame, categories: Mapping[st
     aggs = []
     for t in census.TOPICS:
         for c in categories[t]:
-            cond = (F.col("topic") == F.lit(t)) & (F.col("category_code") == F.lit(c))
-            aggs.append(F.sum(F.when(cond, F.col("observation"))).alias(census.topic_column(t, c)))
-        aggs.append(F.count(F.when(F.col("topic") == F.lit(t), F.lit(1))).alias(f"_has_{t}"))
+            aggs.append(conditional_sum_sql([("topic", t), ("category_code", c)], "observation", census.topic_column(t, c)))
+        aggs.append(presence_count_sql("topic", t, f"_has_{t}"))
     wide = materialize(
         area_counts.where(F.col("topic").isin(list(census.TOPICS)))
         .groupBy(F.col("output_areas").alias(census.AREA_KEY))

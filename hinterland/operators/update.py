@@ -80,17 +80,21 @@ def update_from(
             F.raise_error(F.concat(F.lit("two source rows match key "), _c(tkey).cast("string"))),
         ).otherwise(F.lit(True))
     )
-    matched = F.col(f"{tag}n").isNotNull()
+    # The output projection is written as SQL text: one parse for the whole
+    # list instead of several column calls per target column.
     by_target = {lower[t.lower()]: i for i, t in enumerate(assignments)}
-    cols = []
+    exprs = []
     for c in target.columns:
         if c in by_target:
-            cols.append(F.when(matched, F.col(f"{tag}{by_target[c]}")).otherwise(_c(c)).cast(target.schema[c].dataType).alias(c))
+            kind = target.schema[c].dataType.simpleString()
+            exprs.append(
+                f"CAST(CASE WHEN {tag}n IS NOT NULL THEN {tag}{by_target[c]} ELSE `{c}` END AS {kind}) AS `{c}`"
+            )
         else:
-            cols.append(_c(c))
+            exprs.append(f"`{c}`")
     if matched_col:
-        cols.append(matched.alias(matched_col))
-    return joined.select(*cols)
+        exprs.append(f"{tag}n IS NOT NULL AS `{matched_col}`")
+    return joined.selectExpr(*exprs)
 
 
 def update_all_from(

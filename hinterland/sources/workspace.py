@@ -48,7 +48,7 @@ class Workspace:
         return f"`{self.database}`.`{_check_name(table)}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(_check_name(table), self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{_check_name(table)}")
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hinterland.llm import exact_dedup, mixing, token_counts
+from hinterland.llm import decontamination, exact_dedup, html_text, language_id, mixing, simhash, token_counts
 from hinterland.session import ensure_checkpoint_dir
 from hinterland.sources.tables import read_table
 
@@ -49,3 +49,47 @@ def mix_to_flatter_sources(docs: DataFrame) -> DataFrame:
     """``docs`` mixed to source weights of their size to the power ``MIXING_EXPONENT``."""
     weights = mixing.tempered_weights(docs, MIXING_EXPONENT)
     return mixing.mix_sources(docs, mixing.repetition_rates(docs, weights, MIXING_EPOCHS), MIXING_SEED)
+
+
+def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicate_groups(read_table(spark, base_dir, "documents"))
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """``docs`` linked by fingerprints of four-word shingles that differ in at most four bits."""
+    return simhash.near_duplicates(docs, shingle_words=4, distance=4)
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The predicted language of every document, learned from two thirds of them."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = language_id.in_held_out_third(F.col("doc_id"))
+    found = language_id.identify_languages(docs.select("doc_id", "text"), language_model(docs))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def language_model(docs: DataFrame) -> language_id.LanguageModel:
+    """Trigram likelihoods from the labelled documents that are not held out."""
+    return language_id.fit_language_model(docs.where(~language_id.in_held_out_third(F.col("doc_id"))))
+
+
+def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document is text of benchmark items, and of which."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_benchmark_passages(docs, read_table(spark, base_dir, "benchmark"))
+    n_hit = F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.start)")
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("item_ids"), ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    texts = html_text.extract_main_text(read_table(spark, base_dir, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))

@@ -73,9 +73,13 @@ def _suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"fingerprint": _values(block)[hits]})
 
 
-def repeated_fingerprints(fingerprints: DataFrame) -> DataFrame:
-    """The values of the one long column of ``fingerprints`` that occur in more than one row."""
-    owners = fingerprints.count() // FINGERPRINTS_PER_OWNER + 1
+def repeated_fingerprints(fingerprints: DataFrame, expected: int) -> DataFrame:
+    """The values of the one long column of ``fingerprints`` that occur in more than one row.
+
+    Values have ``FINGERPRINT_BITS`` bits. ``expected`` is about their number;
+    it sets how many owners share the work.
+    """
+    owners = expected // FINGERPRINTS_PER_OWNER + 1
     blocks = materialize(fingerprints.mapInArrow(_encode_partition(owners), _BLOCK), "fingerprint_blocks")
     bitmaps = blocks.groupBy("owner").applyInPandas(_duplicate_bitmaps, "part long, owner long, hits binary")
     return blocks.join(bitmaps, ["part", "owner"]).mapInPandas(_suspects, "fingerprint long").distinct()
@@ -97,7 +101,8 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
         F.regexp_replace(text, WHITE_SPACE, "").alias("content"),
     ).withColumn("digest", F.sha2("content", 256))
     keys = materialize(rows.select("id", "length", F.unhex("digest").alias("digest")), "text_digests")
-    suspects = repeated_fingerprints(keys.select(_fingerprint(F.lower(F.hex("digest"))).alias("fingerprint")))
+    fingerprints = keys.select(_fingerprint(F.hex("digest")).alias("fingerprint"))
+    suspects = repeated_fingerprints(fingerprints, keys.count())
 
     # Byte by byte: suspects are grouped by their whole content. Copies in one
     # task merge before the shuffle, so a very large group stays small.

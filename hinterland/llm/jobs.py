@@ -8,7 +8,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hinterland.llm import decontamination, exact_dedup, html_text, language_id, mixing, simhash, token_counts
+from hinterland.llm import (
+    decontamination,
+    exact_dedup,
+    html_text,
+    language_id,
+    mixing,
+    repeated_passages,
+    simhash,
+    token_counts,
+)
 from hinterland.session import ensure_checkpoint_dir
 from hinterland.sources.tables import read_table
 
@@ -93,3 +102,9 @@ def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """The article text of every web page."""
     texts = html_text.extract_main_text(read_table(spark, base_dir, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each document loses when strings of 100 bytes that occurred before are removed."""
+    cut = repeated_passages.remove_repeated_passages(read_table(spark, base_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 WORDS = 1 << 20
 
 
-def _slot(hashed: Column) -> Column:
-    return F.pmod(hashed, F.lit(WORDS * 64))
+def _slot(hashed: Column, words: int = WORDS) -> Column:
+    return F.pmod(hashed, F.lit(words * 64))
 
 
-def build_sieve(rows: DataFrame, hashed: Column) -> DataFrame:
-    """At most ``WORDS`` rows (``_word``, ``_bits``) holding the hashes of ``rows``."""
-    slots = rows.select(_slot(hashed).alias("_slot"))
+def build_sieve(rows: DataFrame, hashed: Column, words: int = WORDS) -> DataFrame:
+    """At most ``words`` rows (``_word``, ``_bits``) holding the hashes of ``rows``."""
+    slots = rows.select(_slot(hashed, words).alias("_slot"))
     return slots.groupBy(F.expr("_slot div 64").alias("_word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(_slot % 64 as int))")).alias("_bits")
     )

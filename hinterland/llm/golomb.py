@@ -25,5 +25,7 @@ def decode(count: int, bits: int, unary: bytes, low: bytes) -> np.ndarray:
     """The values that :func:`encode` was given."""
     ends = np.flatnonzero(np.unpackbits(np.frombuffer(unary, np.uint8)))[:count]
     quotients = np.diff(ends, prepend=-1) - 1
-    parts = np.unpackbits(np.frombuffer(low, np.uint8))[: count * bits].reshape(count, bits)
-    return np.cumsum((quotients << bits) + parts @ (1 << np.arange(bits, dtype=np.int64)))
+    gaps = quotients << bits
+    for bit, column in enumerate(np.unpackbits(np.frombuffer(low, np.uint8))[: count * bits].reshape(count, bits).T):
+        gaps += column.astype(np.int64) << bit
+    return np.cumsum(gaps)

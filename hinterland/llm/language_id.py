@@ -146,9 +146,9 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 2000) -> L
     rates = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, texts_per_language / sizes[lang]))])
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < rates[F.col("lang")] * (1 << 20))
     counted = chosen.mapInArrow(_count_trigrams(languages), "language long, bucket long, n long")
-    found = counted.groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    found = counted.groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.full((len(languages), BUCKETS), 0.5)
-    counts[found.language, found.bucket] += found.n
+    counts[found["language"].to_numpy(), found["bucket"].to_numpy()] += found["n"].to_numpy()
     return LanguageModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)))
 
 

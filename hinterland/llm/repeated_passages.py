@@ -29,9 +29,9 @@ from hinterland.session import materialize
 LENGTH = 100
 GRAM = 32
 GRAMS = LENGTH - GRAM + 1
-SLICE = 1 << 22
+SLICE = 1 << 19
 SIEVE_WORDS = 1 << 22
-STRINGS_IN_MEMORY = 8_000_000
+STRINGS_IN_MEMORY = 5_000_000
 FILES = 64
 
 _PIECES = "gram long, id {id}, tag long, start long, bytes binary"
@@ -191,7 +191,6 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with tempfile.TemporaryDirectory() as folder:
         names, heads, last = _Names(Path(folder)), [], None
         for batch in batches:
-            sizes = []
             keep = []
             columns = [batch.column(c).to_pylist() for c in ("gram", "id", "tag", "start")]
             for i, key in enumerate(zip(*columns)):
@@ -269,9 +268,9 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
 
     grams = rows.mapInArrow(_grams, "gram long")
     repeated = repeated_fingerprints(grams, 2 * total // (GRAMS + 1))
-    sieve = build_sieve(repeated, F.col("fingerprint"), SIEVE_WORDS).toPandas()
+    sieve = build_sieve(repeated, F.col("fingerprint"), SIEVE_WORDS).toArrow()
     bits = np.zeros(SIEVE_WORDS, np.uint64)
-    bits[sieve["_word"]] = sieve["_bits"].to_numpy(np.int64).view(np.uint64)
+    bits[sieve["_word"].to_numpy()] = sieve["_bits"].to_numpy().view(np.uint64)
 
     pieces = rows.mapInArrow(_candidates(bits), _PIECES.format(id=id_type))
     shards = pieces.repartition("gram").sortWithinPartitions("id", "tag", "start")

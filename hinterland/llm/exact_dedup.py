@@ -9,7 +9,7 @@ shuffled with their texts and compared byte by byte.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,7 @@ from hinterland.llm.sieve import build_sieve, mark
 from hinterland.session import materialize
 
 FINGERPRINT_BITS = 48
-FINGERPRINTS_PER_OWNER = 2_000_000
+FINGERPRINTS_PER_OWNER = 500_000
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 _BLOCK = "part long, owner long, n long, bits long, unary binary, low binary, repeats binary"
@@ -33,9 +33,12 @@ def _fingerprint(digest: Column) -> Column:
     return F.conv(F.substring(digest, 1, FINGERPRINT_BITS // 4), 16, 10).cast("long")
 
 
-def _encode_partition(owners: int):
+Batches = Iterator[pa.RecordBatch]
+
+
+def _encode_partition(owners: int, read: Callable[[Batches], Batches]):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays = [batch.column(0).to_numpy(zero_copy_only=False) for batch in batches]
+        arrays = [batch.column(0).to_numpy(zero_copy_only=False) for batch in read(batches)]
         if not arrays:
             return
         values, counts = np.unique(np.concatenate(arrays), return_counts=True)
@@ -73,14 +76,16 @@ def _suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"fingerprint": _values(block)[hits]})
 
 
-def repeated_fingerprints(fingerprints: DataFrame, expected: int) -> DataFrame:
-    """The values of the one long column of ``fingerprints`` that occur in more than one row.
+def repeated_fingerprints(rows: DataFrame, expected: int, read: Callable[[Batches], Batches] = iter) -> DataFrame:
+    """The fingerprints (``fingerprint``) that occur more than once.
 
-    Values have ``FINGERPRINT_BITS`` bits. ``expected`` is about their number;
-    it sets how many owners share the work.
+    ``read`` turns the Arrow batches of ``rows`` into batches of one long
+    column of ``FINGERPRINT_BITS`` bits; by default ``rows`` has just that.
+    ``expected`` is about the number of fingerprints; it sets how many owners
+    share the work.
     """
     owners = expected // FINGERPRINTS_PER_OWNER + 1
-    blocks = materialize(fingerprints.mapInArrow(_encode_partition(owners), _BLOCK), "fingerprint_blocks")
+    blocks = materialize(rows.mapInArrow(_encode_partition(owners, read), _BLOCK), "fingerprint_blocks")
     bitmaps = blocks.groupBy("owner").applyInPandas(_duplicate_bitmaps, "part long, owner long, hits binary")
     return blocks.join(bitmaps, ["part", "owner"]).mapInPandas(_suspects, "fingerprint long").distinct()
 

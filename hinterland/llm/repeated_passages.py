@@ -29,7 +29,8 @@ from hinterland.session import materialize
 LENGTH = 100
 GRAM = 32
 GRAMS = LENGTH - GRAM + 1
-SLICE = 1 << 19
+SLICE = 1 << 16  # arrays of this many names stay in a core's cache
+PIECES = 1000
 SIEVE_WORDS = 1 << 22
 STRINGS_IN_MEMORY = 5_000_000
 FILES = 64
@@ -107,7 +108,8 @@ def _runs(parts: list[bytes], data: bytes) -> tuple[np.ndarray, np.ndarray, np.n
     count = np.diff(first, append=len(place))
     real = place[first] >= 0
     first, count = first[real], count[real]
-    return first, count, (names[place[first]] >> np.uint64(64 - FINGERPRINT_BITS)).astype(np.int64)
+    # Least names have small high bits; the low bits spread evenly over owners.
+    return first, count, (names[place[first]] & np.uint64((1 << FINGERPRINT_BITS) - 1)).astype(np.int64)
 
 
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,6 +157,12 @@ def _later(names: np.ndarray) -> np.ndarray:
     return later
 
 
+def _by_file(names: np.ndarray) -> list[np.ndarray]:
+    """Positions of the names that belong to each file, in order."""
+    file = (names % np.uint64(FILES)).astype(np.uint8)
+    return np.split(np.argsort(file, kind="stable"), np.cumsum(np.bincount(file, minlength=FILES))[:-1])
+
+
 class _Names:
     """The names of a shard in corpus order; beyond memory they are dealt to files by value."""
 
@@ -166,8 +174,7 @@ class _Names:
         self._size += len(names)
         if self._size >= STRINGS_IN_MEMORY:
             names = np.concatenate(self._held)
-            for file in range(FILES):
-                own = np.flatnonzero(names % np.uint64(FILES) == file)
+            for file, own in enumerate(_by_file(names)):
                 with (self._folder / str(file)).open("ab") as out:
                     np.stack([names[own], (own + self._spilled).astype(np.uint64)], axis=1).tofile(out)
             self._spilled += len(names)
@@ -178,8 +185,7 @@ class _Names:
         if not self._spilled:
             return _later(held)
         later = np.zeros(self._spilled + len(held), bool)
-        for file in range(FILES):
-            own = np.flatnonzero(held % np.uint64(FILES) == file)
+        for file, own in enumerate(_by_file(held)):
             names, places = np.fromfile(self._folder / str(file), np.uint64).reshape(-1, 2).T
             both = _later(np.concatenate([names, held[own]]))
             later[np.concatenate([places.astype(np.int64), own + self._spilled])] = both
@@ -190,7 +196,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Byte ranges of one shard that repeat earlier strings. Pieces come in corpus order."""
     with tempfile.TemporaryDirectory() as folder:
         names, heads, last = _Names(Path(folder)), [], None
-        for batch in batches:
+        for batch in (b.slice(at, PIECES) for b in batches for at in range(0, b.num_rows, PIECES)):
             keep = []
             columns = [batch.column(c).to_pylist() for c in ("gram", "id", "tag", "start")]
             for i, key in enumerate(zip(*columns)):
@@ -266,8 +272,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     id_type = rows.schema["id"].dataType.simpleString()
     total = rows.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
 
-    grams = rows.mapInArrow(_grams, "gram long")
-    repeated = repeated_fingerprints(grams, 2 * total // (GRAMS + 1))
+    repeated = repeated_fingerprints(rows, 2 * total // (GRAMS + 1), _grams)
     sieve = build_sieve(repeated, F.col("fingerprint"), SIEVE_WORDS).toArrow()
     bits = np.zeros(SIEVE_WORDS, np.uint64)
     bits[sieve["_word"].to_numpy()] = sieve["_bits"].to_numpy().view(np.uint64)

@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 
 from hinterland.session import materialize
 
-DEFAULT_MAX_ITER = 100
-TOLERANCE = 1e-12
 # Most groups fitted at once by the grouped fit; their centres travel with each round.
 MAX_GROUPS = 100_000
 
@@ -350,40 +348,38 @@ def seed_centres(
     return chosen
 
 
-def lloyd(
-    points: DataFrame,
-    centres: dict,
-    max_iter: int = DEFAULT_MAX_ITER,
-    tol: float = TOLERANCE,
-) -> tuple[dict, int]:
+def lloyd(points: DataFrame, centres: dict, max_iter: int | None = None) -> tuple[dict, int]:
     """Lloyd rounds from ``{group: [vector, ...]}``; returns final centres and rounds run.
 
     Each round assigns points to the nearest centre (ties to the lower id)
     and averages per group and cluster in one aggregate. An empty cluster
-    keeps its centre. Stops when no centre moves more than ``tol``.
+    keeps its centre. A group is finished, and leaves the rounds, when its
+    clusters have the same members as in an earlier round. Reaching
+    ``max_iter`` before that is an error.
     """
     current = {g: [list(c) for c in cs] for g, cs in centres.items() if cs}
-    rounds = 0
-    for rounds in range(1, max_iter + 1):
-        joined = _with_centres(points, current)
+    live, seen, rounds = set(current), {g: set() for g in current}, 0
+    while live:
+        if rounds == max_iter:
+            raise RuntimeError(f"k-means has not converged after {max_iter} rounds")
+        rounds += 1
+        joined = _with_centres(points, {g: current[g] for g in live})
         best = F.array_min(
             F.transform(F.col("_cs"), lambda s: F.struct(squared_distance(F.col("_v"), s["c"]).alias("d"), s["centroid_id"].alias("id")))
         )["id"]
-        assigned = joined.withColumn("_cid", best)
-        dim = len(next(iter(current.values()))[0]) if current else 0
-        sums = assigned.groupBy("_group", "_cid").agg(
-            F.count(F.lit(1)).alias("_n"), *[F.avg(F.col("_v")[j]).alias(f"_m{j}") for j in range(dim)]
+        dim = len(next(iter(current.values()))[0])
+        sums = joined.withColumn("_cid", best).groupBy("_group", "_cid").agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.bit_xor(F.xxhash64("_id")).alias("_members"),
+            *[F.avg(F.col("_v")[j]).alias(f"_m{j}") for j in range(dim)],
         ).collect()
-        moved = 0.0
-        new = {g: [list(c) for c in cs] for g, cs in current.items()}
+        members: dict = {g: set() for g in live}
         for r in sums:
-            c = [r[f"_m{j}"] for j in range(dim)]
-            old = new[r["_group"]][r["_cid"] - 1]
-            moved = max(moved, max(abs(a - b) for a, b in zip(c, old)) if dim else 0.0)
-            new[r["_group"]][r["_cid"] - 1] = c
-        current = new
-        if moved <= tol:
-            break
+            current[r["_group"]][r["_cid"] - 1] = [r[f"_m{j}"] for j in range(dim)]
+            members[r["_group"]].add((r["_cid"], r["_n"], r["_members"]))
+        live = {g for g in live if frozenset(members[g]) not in seen[g]}
+        for g in live:
+            seen[g].add(frozenset(members[g]))
     return current, rounds
 
 
@@ -395,7 +391,7 @@ def fit_kmeans(
     standardize: bool = True,
     init: str = "kmeans++",
     seed: int = 0,
-    max_iter: int = DEFAULT_MAX_ITER,
+    max_iter: int | None = None,
 ) -> KMeansModel:
     """Fit k-means on the rows without NULL features; raise if fewer than k distinct vectors."""
     complete = complete_rows(df, features)
@@ -415,7 +411,7 @@ def fit_kmeans(
 
 
 def _fit_parallel(
-    complete: DataFrame, std: Standardizer, k: int, standardize: bool, seed: int, max_iter: int
+    complete: DataFrame, std: Standardizer, k: int, standardize: bool, seed: int, max_iter: int | None
 ) -> KMeansModel:
     """Large-k fit through MLlib's k-means (scalable k-means|| seeding).
 
@@ -428,7 +424,7 @@ def _fit_parallel(
     from pyspark.ml.functions import array_to_vector
 
     vectors = complete.select(array_to_vector(F.array(*std.columns())).alias("features"))
-    fitted = KMeans(k=k, initMode="k-means||", seed=seed, maxIter=max_iter, tol=0.0).fit(vectors)
+    fitted = KMeans(k=k, initMode="k-means||", seed=seed, maxIter=max_iter or 2**31 - 1, tol=0.0).fit(vectors)
     centres = tuple(tuple(float(x) for x in c) for c in fitted.clusterCenters())
     return KMeansModel(std, centres, standardize, "parallel", seed, fitted.summary.numIter)
 
@@ -441,7 +437,7 @@ def fit_kmeans_by_group(
     k: int = 10,
     init: str = "kmeans++",
     seed: int = 0,
-    max_iter: int = DEFAULT_MAX_ITER,
+    max_iter: int | None = None,
 ) -> dict:
     """One standardised k-means per group, all groups fitted by the same aggregates.
 
@@ -570,7 +566,7 @@ def fit_kmeans_many(
     features: Sequence[str],
     configs: Sequence[tuple[int, bool, str]],
     seed: int = 0,
-    max_iter: int = DEFAULT_MAX_ITER,
+    max_iter: int | None = None,
 ) -> list[tuple[KMeansModel | None, dict]]:
     """Fit several ``(k, standardize, init)`` configurations in the same rounds.
 

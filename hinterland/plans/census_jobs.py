@@ -63,6 +63,7 @@ def discover_pivot_categories(spark: SparkSession, base_dir: str) -> DataFrame:
             F.concat(F.col("topic"), F.lit("Code_"), code_text).alias("column_name"),
             "n_rows",
         )
+        .orderBy("topic", "category_code")
     )
 
 

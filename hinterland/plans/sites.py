@@ -14,7 +14,7 @@ from hinterland.sources.workspace import Workspace
 
 def postcode_key(col: Column) -> Column:
     """A postcode with all white space removed and upper-cased; NULL stays NULL."""
-    return F.upper(F.regexp_replace(col, r"\s", ""))
+    return F.upper(F.regexp_replace(col, r"(?U)\s", ""))
 
 
 def postcode_lookup(postcodes: DataFrame) -> DataFrame:

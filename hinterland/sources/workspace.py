@@ -81,3 +81,8 @@ class Workspace:
     def path(self, *parts: str) -> str:
         """A folder or file path inside the workspace's own location."""
         return "/".join([self._location, *(_check_name(p) for p in parts)])
+
+    def has_path(self, path: str) -> bool:
+        """Whether a file or folder exists on the workspace's storage."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(hadoop)

@@ -25,13 +25,13 @@ from hinterland.sources.tables import read_table
 from hinterland.sources.workspace import Workspace
 
 
-def _stream_source(spark: SparkSession, base_dir: str, name: str, max_files: int = 1) -> DataFrame:
+def _stream_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A file stream over ``<base_dir>/<name>.parquet`` with the table's schema."""
     schema = read_table(spark, base_dir, name).schema
     # A glob that matches exactly this table, so that a single Parquet file
     # and a folder of part files both work as the stream's source.
     path = f"{base_dir.rstrip('/')}/{name}.parque[t]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
+    return spark.readStream.schema(schema).parquet(path)
 
 
 def _write_batch(path: str):

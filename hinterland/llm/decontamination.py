@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -24,7 +25,7 @@ from hinterland.llm.fm_index import FmIndex
 
 PHRASE_WORDS = 10
 BENCHMARK_BYTES_AT_ONCE = 32_000_000
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 4_000_000
 
 # Digits, lower-case letters and everything beyond ASCII make words.
 _WORD_BYTES = bytes(
@@ -87,15 +88,15 @@ def _search(texts: list[str | None], phrases: Phrases) -> tuple[list[int], np.nd
     return sizes, np.cumsum(hit)[:-1] > 0, items
 
 
-def _shards(texts: list[str | None]) -> Iterator[tuple[int, int]]:
+def _shards(lengths: list[int]) -> Iterator[tuple[int, int]]:
     start, size = 0, 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
+    for i, length in enumerate(lengths):
+        size += length
         if size >= SHARD_BYTES:
             yield start, i + 1
             start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
+    if start < len(lengths):
+        yield start, len(lengths)
 
 
 def _spans(hit: np.ndarray) -> list[dict[str, int]]:
@@ -106,11 +107,12 @@ def _spans(hit: np.ndarray) -> list[dict[str, int]]:
 def _find(phrases: Phrases, text_column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(text_column).to_pylist()
+            texts = batch.column(text_column)
+            lengths = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
             earlier = list(zip(batch.column("spans").to_pylist(), batch.column("item_ids").to_pylist()))
             n_words, spans, ids = [], [], []
-            for start, end in _shards(texts):
-                sizes, hit, items = _search(texts[start:end], phrases)
+            for start, end in _shards(lengths):
+                sizes, hit, items = _search(texts[start:end].to_pylist(), phrases)
                 at = 0
                 for size, found, (old_spans, old_ids) in zip(sizes, items, earlier[start:end]):
                     own = hit[at : at + size]

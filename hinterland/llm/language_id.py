@@ -9,7 +9,7 @@ further language is only accepted when it explains enough.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,7 @@ BUCKETS = 1 << 16
 RUN = 48
 ROUNDS = 12
 MOST_LANGUAGES = 3
-CHARACTERS_AT_ONCE = 1 << 21
+CHARACTERS_AT_ONCE = 1 << 18
 
 # Letters stand for their lower case; everything else is a space.
 _LETTERS = np.array([ord(c.lower()[0]) if (c := chr(i)).isalpha() else 32 for i in range(1 << 16)], np.uint32)
@@ -53,7 +53,7 @@ class LanguageModel:
     languages: list[str]
     log_p: np.ndarray
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+    def predict(self, texts: Iterable[str | None]) -> tuple[list[str], np.ndarray]:
         """The main language of each text and its share of the text."""
         names, scores = [], []
         batch, size = [], 0
@@ -161,7 +161,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
 
     def predict(batches):
         for batch in batches:
-            names, scores = model.predict(batch.column(text_column).to_pylist())
+            names, scores = model.predict(text.as_py() for text in batch.column(text_column))
             columns = [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "lang_pred", "score"])
 

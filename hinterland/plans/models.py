@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hinterland import census
+from hinterland.operators.catchment import catchment_profile
 from hinterland.operators.kmeans import (
     KMeansModel,
     assignment_stats,
@@ -277,33 +278,24 @@ def similar_sites_top5(spark: SparkSession, base_dir: str, n: int = 5) -> DataFr
     )
 
 
-def segment_sites_per_region(
-    spark: SparkSession, base_dir: str, k: int = 10, seed: int = DEFAULT_SEED, workspace: Workspace | None = None
-) -> DataFrame:
-    """A separate standardised k-means per region; each site's cluster within its region.
+def segments_by_group(features: DataFrame, group_col: str, ws: Workspace, k: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``features`` with ``cluster``: each group's sites clustered by a standardised k-means of its own.
 
-    All regions are fitted together: every seeding and Lloyd round is one
-    aggregate grouped by region. One model per region is saved.
+    All groups are fitted together: every seeding and Lloyd round is one
+    aggregate. The models are saved as one table, ``segment_models``, with a
+    row per group. Groups with fewer than ``k`` distinct vectors have no model
+    and no clusters, nor have sites with a NULL feature.
     """
-    ws = workspace_for(spark, workspace, "regions")
-    inputs = Inputs(spark, base_dir)
-    feats = feature_table(spark, base_dir, ws)
-    regions = inputs.shops.select(F.col("store_id").alias("Store"), "region")
-    joined = feats.join(regions, "Store", "inner")
-    models = fit_kmeans_by_group(joined, "Store", "region", FEATURES, k=k, seed=seed)
-    rows = []
-    for i, (g, m) in enumerate(sorted(models.items(), key=lambda kv: (kv[0] is None, kv[0] or ""))):
-        if m is None:
-            continue
-        m.save(spark, ws.path("models", f"kmeans_region_{i}"))
-        rows.append((g, list(m.standardizer.means), list(m.standardizer.scales), [(j + 1, list(c)) for j, c in enumerate(m.centres)]))
-    table = spark.createDataFrame(
-        rows,
-        "region string, _means array<double>, _scales array<double>, _cs array<struct<centroid_id:bigint, c:array<double>>>",
-    )
+    models = fit_kmeans_by_group(features, "Store", group_col, FEATURES, k=k, seed=seed)
+    rows = [
+        (group, list(m.standardizer.means), list(m.standardizer.scales), [(i, list(c)) for i, c in enumerate(m.centres, 1)])
+        for group, m in models.items()
+        if m is not None
+    ]
+    schema = "_group string, _means array<double>, _scales array<double>, _cs array<struct<centroid_id:bigint, c:array<double>>>"
+    saved = ws.save(features.sparkSession.createDataFrame(rows, schema), "segment_models")
     x = F.array(*[F.col(f).cast("double") for f in FEATURES])
     complete = reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in FEATURES])
-    with_models = joined.join(F.broadcast(table), joined["region"].eqNullSafe(table["region"]), "left").drop(table["region"])
     z = F.zip_with(
         F.zip_with(x, F.col("_means"), lambda a, m: F.struct(a.alias("x"), m.alias("m"))),
         F.col("_scales"),
@@ -312,11 +304,34 @@ def segment_sites_per_region(
     best = F.array_min(
         F.transform(F.col("_cs"), lambda c: F.struct(squared_distance(z, c["c"]).alias("d"), c["centroid_id"].alias("id")))
     )["id"]
-    return with_models.select(
-        "region", "Store", F.when(complete & F.col("_cs").isNotNull(), best).cast("bigint").alias("cluster")
+    return features.join(saved, F.col(group_col).eqNullSafe(F.col("_group")), "left").select(
+        *features.columns, F.when(complete & F.col("_cs").isNotNull(), best).cast("bigint").alias("cluster")
     )
 
 
+def segment_sites_per_region(
+    spark: SparkSession, base_dir: str, k: int = 10, seed: int = DEFAULT_SEED, workspace: Workspace | None = None
+) -> DataFrame:
+    """Each site's cluster within its region, from one model per region."""
+    ws = workspace_for(spark, workspace, "regions")
+    regions = Inputs(spark, base_dir).shops.select(F.col("store_id").alias("Store"), "region")
+    features = feature_table(spark, base_dir, ws).join(regions, "Store", "inner")
+    return segments_by_group(features, "region", ws, k, seed).select("region", "Store", "cluster")
+
+
+def catchment_features_by_collection(
+    spark: SparkSession, base_dir: str, k: int = 10, seed: int = DEFAULT_SEED, workspace: Workspace | None = None
+) -> DataFrame:
+    """Catchment features of every site of several collections, clustered within each collection."""
+    ws = workspace_for(spark, workspace, "collections")
+    inputs = Inputs(spark, base_dir)
+    sites = inputs.raw("collection_sites")
+    features = catchment_profile(sites, inputs.areas, site_key="site_id", order=False, density=inputs.centroids)
+    named = features.join(sites.select(F.col("site_id").alias("Store"), "collection"), "Store")
+    saved = ws.save(named.select("collection", "Store", *FEATURES), "collection_features")
+    return segments_by_group(saved, "collection", ws, k, seed)
+
+
 def model_store_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit and save both models, load them back, and compare every site's scores."""
     ws = Workspace.fresh(spark, "roundtrip")

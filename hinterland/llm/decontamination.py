@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType, StructType
 
+from hinterland.llm.batches import bound_text_batches
 from hinterland.llm.fm_index import FmIndex
 
 PHRASE_WORDS = 10
@@ -144,6 +145,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_column:
     count once. Columns of ``docs`` with the new names are replaced. A large
     benchmark is searched in blocks of bounded size, one pass each.
     """
+    bound_text_batches(docs.sparkSession)
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("id"), "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BENCHMARK_BYTES_AT_ONCE + 1

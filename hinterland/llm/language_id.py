@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hinterland.llm.batches import bound_text_batches
+
 UNKNOWN = "und"
 BUCKETS = 1 << 16
 RUN = 48
@@ -138,6 +140,7 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 2000) -> L
     About ``texts_per_language`` texts of each language are used, chosen by a
     hash of the text. Rows with a null text or language are left out.
     """
+    bound_text_batches(labelled.sparkSession)
     rows = labelled.where("text is not null and lang is not null").select("lang", "text")
     sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes)
@@ -165,6 +168,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
             columns = [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "lang_pred", "score"])
 
+    bound_text_batches(docs.sparkSession)
     rows = docs.drop("lang_pred", "score")
     schema = StructType(list(rows.schema.fields)).add("lang_pred", "string").add("score", "double")
     return rows.mapInArrow(predict, schema)

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hinterland.llm.batches import bound_text_batches
 from hinterland.llm.components import component_roots
 from hinterland.session import materialize
 
@@ -185,6 +186,7 @@ def near_duplicates(
     linked like others. A null id is never a component's id unless it has no
     other. Repeated rows give repeated results. Other columns are ignored.
     """
+    bound_text_batches(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     coded = materialize(rows.mapInArrow(_fingerprints(shingle_words), f"id {id_type}, code long"), "simhash")

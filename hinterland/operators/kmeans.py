@@ -396,12 +396,9 @@ def fit_kmeans(
     """Fit k-means on the rows without NULL features; raise if fewer than k distinct vectors."""
     complete = complete_rows(df, features)
     std = fit_standardizer(complete, features) if standardize else identity_standardizer(features)
-    if init == "parallel":
-        return _fit_parallel(complete, std, k, standardize, seed, max_iter)
     points = model_points(complete, id_col, std).persist()
     try:
-        seeds = seed_centres(points, k, seed, init)
-        s = seeds.get(ALL)
+        s = _parallel_seeds(points, k, seed) if init == "parallel" else seed_centres(points, k, seed, init).get(ALL)
         if s is None:
             raise ValueError(f"fewer than {k} distinct feature vectors")
         centres, rounds = lloyd(points, {ALL: [v for _, v in s]}, max_iter)
@@ -410,23 +407,23 @@ def fit_kmeans(
     return KMeansModel(std, tuple(tuple(c) for c in centres[ALL]), standardize, init, seed, rounds, {"seed_ids": [i for i, _ in s]})
 
 
-def _fit_parallel(
-    complete: DataFrame, std: Standardizer, k: int, standardize: bool, seed: int, max_iter: int | None
-) -> KMeansModel:
-    """Large-k fit through MLlib's k-means (scalable k-means|| seeding).
+def _parallel_seeds(points: DataFrame, k: int, seed: int) -> list[tuple[None, list[float]]] | None:
+    """``k`` seeds by MLlib's k-means||, or None with fewer than ``k`` distinct vectors.
 
-    k-means++ needs one pass per centre; for large k this delegates to
-    MLlib, whose seeding takes a few oversampling passes, and wraps its
-    centres in the same model object (ids 1..k in MLlib's order). Results
-    depend on partitioning, unlike the hash-seeded fit.
+    k-means++ needs one pass per centre; k-means|| takes a few oversampling
+    passes for any ``k``. The seeds come after one Lloyd round and depend on
+    partitioning, unlike the hash-drawn ones. They are no points, so they
+    have no ids.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    vectors = complete.select(array_to_vector(F.array(*std.columns())).alias("features"))
-    fitted = KMeans(k=k, initMode="k-means||", seed=seed, maxIter=max_iter or 2**31 - 1, tol=0.0).fit(vectors)
-    centres = tuple(tuple(float(x) for x in c) for c in fitted.clusterCenters())
-    return KMeansModel(std, centres, standardize, "parallel", seed, fitted.summary.numIter)
+    if points.select("_v").distinct().limit(k).count() < k:
+        return None
+    vectors = points.select(array_to_vector("_v").alias("features"))
+    fitted = KMeans(k=k, initMode="k-means||", seed=seed, maxIter=1).fit(vectors)
+    seeds = [(None, [float(x) for x in c]) for c in fitted.clusterCenters()]
+    return seeds if len(seeds) == k else None
 
 
 def fit_kmeans_by_group(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hinterland import census
 from hinterland.operators.catchment import ratio
-from hinterland.operators.kmeans import fit_kmeans
+from hinterland.operators.kmeans import assignment_stats, fit_kmeans
 from hinterland.plans.common import Inputs, pop_expr, workspace_for
 from hinterland.sources.workspace import Workspace
 
@@ -74,3 +74,21 @@ def classify_census_areas(
     model.save(spark, ws.path("models", "area_classes"))
     classes = model.predict(areas, "area_class").select(*areas.columns, "area_class")
     return ws.save(classes, "area_classes")
+
+
+def kmeans_parallel_seeding(
+    spark: SparkSession, base_dir: str, workspace: Workspace | None = None, k: int = 100, seed: int = 42
+) -> DataFrame:
+    """A fine area classification: ``k`` classes seeded by k-means||, one row per centre with its size.
+
+    Saves the model. Areas with a NULL variable take no part; fewer than
+    ``k`` distinct areas are an error.
+    """
+    ws = workspace_for(spark, workspace, "fine_classes")
+    areas = standardised_areas(spark, base_dir, ws)
+    variables = list(area_variables())
+    model = fit_kmeans(areas, census.AREA_KEY, variables, k=k, standardize=False, init="parallel", seed=seed)
+    model.save(spark, ws.path("models", "fine_area_classes"))
+    sizes = assignment_stats(model, areas)
+    rows = [(i, list(c), sizes[i][0] if i in sizes else 0) for i, c in enumerate(model.centres, 1)]
+    return spark.createDataFrame(rows, "centroid_id bigint, centre array<double>, n_areas bigint")

@@ -238,8 +238,7 @@ def approx_reached_area_count(spark: SparkSession, base_dir: str) -> DataFrame:
     here because the semi join already bounds the shuffle by distinct areas.
     """
     inputs = Inputs(spark, base_dir)
-    reached_keys = inputs.pairs().select(census.AREA_KEY).distinct()
-    reached = inputs.areas.join(reached_keys, census.AREA_KEY, "left_semi")
+    reached = inputs.areas.join(inputs.reached_keys(), census.AREA_KEY, "left_semi")
     return reached.agg(
         F.count(F.lit(1)).alias("est_areas"), F.sum(pop_expr()).cast("bigint").alias("est_population")
     )

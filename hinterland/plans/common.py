@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hinterland import census
+from hinterland.functions.geo import make_point
 from hinterland.operators.catchment import catchment_pairs, catchment_profile
 from hinterland.operators.reshape import topic_categories
 from hinterland.plans import areas as area_plans
@@ -95,6 +96,18 @@ class Inputs:
         areas = self.attached if all_cells else self.areas
         return catchment_pairs(self.shops, areas, radius_m, density=self.centroids)
 
+    def reached_keys(self) -> DataFrame:
+        """Codes of the areas with a site within 10 km, once each, read from the centroids alone."""
+        # The aggregate keeps the long reprojection formula from being copied
+        # into every later expression that reads the point.
+        points = (
+            self.centroids.groupBy(F.col("oa21cd").alias(census.AREA_KEY))
+            .agg(F.first("longitude").alias("lon"), F.first("latitude").alias("lat"))
+            .select(census.AREA_KEY, make_point("lon", "lat").alias(census.CENTROID))
+        )
+        pairs = catchment_pairs(self.shops, points, density=self.centroids)
+        return pairs.select(census.AREA_KEY).distinct()
+
     def features(self, corrected: bool = False, order: bool = True) -> DataFrame:
         return catchment_profile(self.shops, self.areas, corrected=corrected, order=order, density=self.centroids)
 

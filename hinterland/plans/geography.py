@@ -17,15 +17,19 @@ from hinterland.sources.tables import csv_export, csv_read_back
 from hinterland.sources.workspace import Workspace
 
 
-def reproject_area_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every centroid row with WGS84 latitude and longitude from its grid easting and northing."""
-    return area_plans.centroid_coordinates(Inputs(spark, base_dir).area_centroids)
+def reproject_area_centroids(spark: SparkSession, base_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Every centroid row with WGS84 latitude and longitude from its grid easting and northing.
+
+    Writes the table ``area_centroids`` of the workspace and returns it.
+    """
+    ws = workspace_for(spark, workspace, "centroids")
+    return ws.save(area_plans.centroid_coordinates(Inputs(spark, base_dir).area_centroids), "area_centroids")
 
 
 def export_area_centroids_csv(spark: SparkSession, base_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Write reprojected centroids as a CSV folder and return the file read back."""
     ws = workspace_for(spark, workspace, "export")
-    df = reproject_area_centroids(spark, base_dir)
+    df = reproject_area_centroids(spark, base_dir, ws)
     path = ws.path("area_centroids_csv")
     csv_export(df, path)
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in df.schema.fields])
@@ -49,11 +53,8 @@ def area_site_reach(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _covered_flag(inputs: Inputs) -> DataFrame:
-    """Areas with a centroid and whether any site lies within 10 km.
-
-    Pair keys are de-duplicated map-side before the join back to the areas.
-    """
-    covered = inputs.pairs().select(census.AREA_KEY).distinct().withColumn("_covered", F.lit(True))
+    """Areas with a centroid and whether any site lies within 10 km."""
+    covered = inputs.reached_keys().withColumn("_covered", F.lit(True))
     return _areas_with_centroid(inputs).join(covered, census.AREA_KEY, "left").withColumn(
         "_covered", F.coalesce(F.col("_covered"), F.lit(False))
     )
@@ -63,8 +64,7 @@ def uncovered_areas(spark: SparkSession, base_dir: str) -> DataFrame:
     """Areas with a centroid and no site within 10 km, with their residents."""
     inputs = Inputs(spark, base_dir)
     areas = _areas_with_centroid(inputs)
-    covered = inputs.pairs().select(census.AREA_KEY)
-    return areas.join(covered, census.AREA_KEY, "left_anti").select(
+    return areas.join(inputs.reached_keys(), census.AREA_KEY, "left_anti").select(
         census.AREA_KEY, census.AUTHORITY, pop_expr().alias("population")
     )
 

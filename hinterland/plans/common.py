@@ -96,8 +96,8 @@ class Inputs:
         areas = self.attached if all_cells else self.areas
         return catchment_pairs(self.shops, areas, radius_m, density=self.centroids)
 
-    def reached_keys(self) -> DataFrame:
-        """Codes of the areas with a site within 10 km, once each, read from the centroids alone."""
+    def centroid_pairs(self) -> DataFrame:
+        """Sites and area codes within 10 km of each other, read from the centroids alone."""
         # The aggregate keeps the long reprojection formula from being copied
         # into every later expression that reads the point.
         points = (
@@ -105,8 +105,11 @@ class Inputs:
             .agg(F.first("longitude").alias("lon"), F.first("latitude").alias("lat"))
             .select(census.AREA_KEY, make_point("lon", "lat").alias(census.CENTROID))
         )
-        pairs = catchment_pairs(self.shops, points, density=self.centroids)
-        return pairs.select(census.AREA_KEY).distinct()
+        return catchment_pairs(self.shops, points, density=self.centroids)
+
+    def reached_keys(self) -> DataFrame:
+        """Codes of the areas with a site within 10 km, once each."""
+        return self.centroid_pairs().select(census.AREA_KEY).distinct()
 
     def features(self, corrected: bool = False, order: bool = True) -> DataFrame:
         return catchment_profile(self.shops, self.areas, corrected=corrected, order=order, density=self.centroids)

@@ -43,7 +43,7 @@ def _areas_with_centroid(inputs: Inputs) -> DataFrame:
 def area_site_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per area with a centroid: sites within 10 km and the distance to the nearest of them."""
     inputs = Inputs(spark, base_dir)
-    reach = inputs.pairs().groupBy(census.AREA_KEY).agg(
+    reach = inputs.centroid_pairs().groupBy(census.AREA_KEY).agg(
         F.count(F.lit(1)).alias("_n"), F.min("distance_m").alias("nearest_m")
     )
     areas = _areas_with_centroid(inputs).select(census.AREA_KEY)

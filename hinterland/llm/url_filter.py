@@ -8,18 +8,27 @@ expressions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _normalised(rule: Column) -> Column:
+    """``rule`` with its host in lower case and without slashes at its end."""
+    host = F.substring_index(rule, "/", 1)
+    return F.rtrim(F.concat(F.lower(host), F.substr(rule, F.length(host) + 1)), F.lit("/"))
+
+
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Intervals (``rule``, ``blocked``, ``since``, ``until``) from entries (``rule``, ``blocked``, ``since``).
 
-    An entry holds until the next one for its rule; the last has a null
-    ``until``. Of entries with one rule and date, blocking wins. Entries that
-    lack a value are left out.
+    Rules that differ only in the case of the host or in slashes at the end
+    are one rule. An entry holds until the next one for its rule; the last has
+    a null ``until``. Of entries with one rule and date, blocking wins.
+    Entries that lack a value are left out.
     """
-    dated = entries.where("rule is not null and blocked is not null and since is not null")
+    dated = entries.where("rule is not null and blocked is not null and since is not null").withColumn(
+        "rule", _normalised(F.col("rule"))
+    )
     changes = dated.groupBy("rule", "since").agg(F.bool_or("blocked").alias("blocked"))
     history = Window.partitionBy("rule").orderBy("since")
     return changes.select("rule", "blocked", "since", F.lead("since").over(history).alias("until"))
@@ -30,7 +39,8 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     A rule is a domain (``example.org`` covers its subdomains) or a host with
     leading path parts (``www.example.org/ads``). The longest rule in force at
-    ``fetched_at`` decides; ties go to the first by name. A capture without a
+    ``fetched_at`` decides; ties go to the first by name. ``rule`` is given
+    with its host in lower case and no slash at its end. A capture without a
     rule, a host or a fetch time is not blocked, and its other two columns are
     null. Columns with the new names are replaced.
     """

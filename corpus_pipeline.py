@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from hinterland.llm import jobs
 from hinterland.llm.decontamination import remove_benchmark_passages
-from hinterland.llm.exact_dedup import exact_duplicates
+from hinterland.llm.exact_dedup import exact_duplicates, text_sha256
 from hinterland.llm.language_id import UNKNOWN, identify_languages
-from hinterland.llm.sieve import without_ids
+from hinterland.llm.sieve import keep_first, without_ids
 from hinterland.session import materialize
 from hinterland.sources.tables import read_table
 
@@ -26,16 +26,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each text, white space aside."""
-    dropped = materialize(exact_duplicates(docs).where("not kept").select("doc_id"), "exact_copies")
-    return without_ids(docs, dropped)
+    """Keep one row of each text, white space aside: the one with the most characters, then the smallest id."""
+    copies = exact_duplicates(docs).where("group_size > 1")
+    repeated = materialize(copies.select(F.col("text_sha256").alias("_text")).distinct(), "exact_copies")
+    order = [-F.char_length("text"), F.isnull("doc_id"), F.col("doc_id")]
+    return keep_first(docs.withColumn("_text", text_sha256(F.col("text"))), "_text", repeated, order).drop("_text")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    groups = jobs.near_duplicate_groups(docs)
-    dropped = materialize(groups.where("doc_id <> component_id").select("doc_id"), "near_copies")
-    return without_ids(docs, dropped)
+    """Keep the first row of each group of near copies, by id and then by text; null ids come last."""
+    keyed = docs.withColumn("_text", F.sha2(F.coalesce("text", F.lit("")), 256))
+    # Ids may be null or shared by different texts, so that rows are linked by id and text.
+    entry = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.col("_text").alias("digest"))
+    entries = jobs.near_duplicate_groups(keyed.select(entry.alias("entry"), "text"), "entry")
+    texts = entries.groupBy(F.col("entry.digest").alias("_text")).agg(
+        F.count(F.lit(1)).alias("n"), F.first("component_id.digest").alias("kept")
+    )
+    copies = materialize(texts.where("n > 1 or _text <> kept"), "near_copies")
+    left = without_ids(keyed, copies.where("_text <> kept").select("_text"), "_text")
+    repeated = copies.where("_text = kept").select("_text")
+    return keep_first(left, "_text", repeated, [F.isnull("doc_id"), F.col("doc_id")]).drop("_text")
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -90,6 +90,11 @@ def repeated_fingerprints(rows: DataFrame, expected: int, read: Callable[[Batche
     return blocks.join(bitmaps, ["part", "owner"]).mapInPandas(_suspects, "fingerprint long").distinct()
 
 
+def text_sha256(text: Column) -> Column:
+    """The SHA-256 of a text without its white space; a null text counts as empty."""
+    return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, ""), 256)
+
+
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document with the document that stays for its text.
 

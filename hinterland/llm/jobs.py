@@ -65,9 +65,9 @@ def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, base_dir, "documents"))
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """``docs`` linked by fingerprints of four-word shingles that differ in at most four bits."""
-    return simhash.near_duplicates(docs, shingle_words=4, distance=4)
+    return simhash.near_duplicates(docs, shingle_words=4, distance=4, id_column=id_column)
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

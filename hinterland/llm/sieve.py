@@ -41,3 +41,18 @@ def without_ids(docs: DataFrame, dropped: DataFrame, id_column: str = "doc_id")
     marked = mark(docs, build_sieve(ids, F.xxhash64("_dropped")), F.xxhash64(id_column), "_maybe")
     unsure = marked.where("_maybe").join(ids, F.col(id_column) == F.col("_dropped"), "left_anti")
     return marked.where("not _maybe").unionByName(unsure).drop("_maybe")
+
+
+def keep_first(docs: DataFrame, key: str, repeated: DataFrame, order: list[Column]) -> DataFrame:
+    """``docs`` with one row of each ``key`` that ``repeated`` lists: the least by ``order``, then by all columns.
+
+    Rows are told apart by their values alone, so ids may be null, shared or
+    repeated. A null key is never listed. Copies in one task merge before the
+    shuffle, so a very large group stays small.
+    """
+    marked = mark(docs, build_sieve(repeated, F.xxhash64(key)), F.xxhash64(key), "_maybe")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    least = F.min(F.struct(*[part.alias(f"by{i}") for i, part in enumerate(order)], row)).alias("least")
+    listed = F.col("_maybe") & F.col(key).isNotNull()
+    first = marked.where(listed).groupBy(F.col(key).alias("_key")).agg(least).select("least.row.*")
+    return marked.where(~listed).drop("_maybe").unionByName(first)

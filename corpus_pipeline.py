@@ -20,8 +20,14 @@ from hinterland.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Leave out documents without any language: null texts and texts without letters."""
-    found = identify_languages(docs, jobs.language_model(docs))
+    """Leave out documents without any language: null texts and texts without letters.
+
+    When no document is labelled there is no language to learn, and every text with a letter stays.
+    """
+    model = jobs.language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

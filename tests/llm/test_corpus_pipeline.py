@@ -35,3 +35,9 @@ def test_near_copies_with_one_id_leave_one_row(spark):
     kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, COLUMNS), "").collect()
     texts = [r["text"] for r in kept]
     assert len(texts) == 2 and HARBOUR in texts and all(r["doc_id"] == 5 for r in kept)
+
+
+def test_unlabelled_texts_stay(spark):
+    rows = [document(i, text, None) for i, text in enumerate([RIVER, "été", "123 …", "", None, HARBOUR])]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, COLUMNS), "")
+    assert {r["doc_id"] for r in kept.collect()} == {0, 1, 5}

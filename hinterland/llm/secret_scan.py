@@ -1,6 +1,7 @@
 """Secrets in texts, with a random forest that removes false positives.
 
-Long runs of letters and digits are candidates. A forest trained on labelled
+Long runs of letters and digits are candidates, and so is whatever follows a
+word such as "password", "key" or "token". A forest trained on labelled
 findings judges each by its length, its changes between kinds of characters,
 how much of it is dictionary words, where the text comes from and the words
 around it. Everything runs as DataFrame expressions and MLlib stages.
@@ -14,10 +15,20 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CANDIDATE = "[A-Za-z0-9+/_-]{16,}"
+# A name for a secret, alone or at the end of a longer one such as db_password or apiKey.
+_NAME = (
+    "(?i)(?:^|[^a-z]|api|access|auth|private|secret|user|db)"
+    "(?:password|passwd|passphrase|passcode|pwd|secret|token|credential|key)s?[\"']?"
+)
+_NAME_AT_END = _NAME + "[:=]*[\"']?$"
+_NAME_AND_VALUE = _NAME + "[:=]+[\"']?([^\"'&,;]+)"
+# Words between a name and its value, as in "the password is".
+_LINK = "(?i)^(?:[:=>-]+|(?:is|was|are|were)[:=]*)$"
+_UNQUOTED = "^[\"'(<\\[]*(.*?)[\"')>\\],.;:]*$"
 AROUND = 8
 DICTIONARY_WORDS = 1000
 CONTEXT_FEATURES = 256
@@ -30,18 +41,33 @@ _WORDS = ["path", "before", "before_that", "after"]
 
 
 def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
-    """Every long run with a digit in it: ``doc_id``, ``word_at``, ``value``, ``path`` and ``around``.
+    """Every long run, and every shorter value after a name for a secret: ``doc_id``, ``word_at``, ``value``, ``path`` and ``around``.
 
     ``word_at`` is the position of its word in the text, split at white space.
     ``around`` holds the words near it, with the value itself left out. Null
     texts have no candidates. A null path counts as an empty one.
     """
-    # Most texts have no candidate; only the others are split into words.
-    texts = docs.where(F.col("text").rlike(CANDIDATE)).select(
+    # Many texts have no candidate; only the others are split into words.
+    texts = docs.where(F.col("text").rlike(CANDIDATE) | F.col("text").rlike(_NAME)).select(
         "doc_id", F.coalesce(F.col(path_column).cast("string"), F.lit("")).alias("path"), F.split("text", r"\s+").alias("words")
     )
-    places = F.expr(f"filter(sequence(0, size(words) - 1), i -> words[i] rlike '{CANDIDATE}')")
-    values = F.regexp_extract_all(F.expr("words[word_at]"), F.lit(CANDIDATE), F.lit(0))
+    word = lambda at: F.coalesce(F.get("words", at), F.lit(""))
+
+    def named(at: Column) -> Column:
+        linked = word(at - 1).rlike(_LINK) & word(at - 2).rlike(_NAME_AT_END)
+        return (word(at - 1).rlike(_NAME_AT_END) | linked) & ~word(at).rlike(_LINK)
+
+    # One pattern for each word: a value is in a word that matches or in one of the two after it.
+    hits = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda at: word(at).rlike(f"{CANDIDATE}|{_NAME}"))
+    near_hits = F.array_distinct(F.flatten(F.transform(hits, lambda at: F.sequence(at, at + 2))))
+    places = F.filter(near_hits, lambda at: word(at).rlike(CANDIDATE) | word(at).rlike(_NAME_AND_VALUE) | named(at))
+    at = F.col("word_at")
+    after_name = F.when(named(at), F.array(F.regexp_extract(word(at), _UNQUOTED, 1))).otherwise(F.array().cast("array<string>"))
+    short = F.array_union(F.regexp_extract_all(word(at), F.lit(_NAME_AND_VALUE), F.lit(1)), after_name)
+    values = F.concat(
+        F.regexp_extract_all(word(at), F.lit(CANDIDATE), F.lit(0)),
+        F.filter(short, lambda value: (value != "") & ~value.rlike(CANDIDATE)),
+    )
     near = F.expr(f"""
         transform(sequence(word_at - {AROUND}, word_at + {AROUND}), i -> lower(
           if(i = word_at, replace(words[i], value, ''), coalesce(try_element_at(words, if(i < 0, size(words), i) + 1), ''))))
@@ -49,7 +75,6 @@ def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
     return (
         texts.select("doc_id", "path", "words", F.explode(places).alias("word_at"))
         .withColumn("value", F.explode(values))
-        .where(F.col("value").rlike("[0-9]"))
         .select("doc_id", "word_at", "value", "path", near.alias("around"))
     )
 

@@ -37,8 +37,8 @@ _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 FOUND = "n_words long, spans array<struct<start:long,end:long>>, item_ids array<string>"
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(_WORD_BYTES).split()
+def words_of(text: str | bytes | None) -> list[bytes]:
+    return (text.encode() if isinstance(text, str) else text or b"").translate(_WORD_BYTES).split()
 
 
 class Phrases:

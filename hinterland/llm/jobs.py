@@ -13,12 +13,15 @@ from hinterland.llm import (
     exact_dedup,
     html_text,
     language_id,
+    lexical_search,
     mixing,
+    phrase_automata,
+    prefix_trie,
     repeated_passages,
     simhash,
     token_counts,
 )
-from hinterland.session import ensure_checkpoint_dir
+from hinterland.session import ensure_checkpoint_dir, materialize
 from hinterland.sources.tables import read_table
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -108,3 +111,36 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each document loses when strings of 100 bytes that occurred before are removed."""
     cut = repeated_passages.remove_repeated_passages(read_table(spark, base_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The best documents for every benchmark item, to see what a corpus holds close to it."""
+    return lexical_search.search_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def conversation_prefixes(conversations: DataFrame) -> DataFrame:
+    """Every common beginning of ``conversations`` (``conv_id``, ``turns``), and what reading it once would save."""
+    nodes, ends = prefix_trie.build_prefix_trie(conversations)
+    nodes = materialize(nodes, "prefix_nodes")
+    parents = nodes.select(F.col("node").alias("parent"), F.col("conv").alias("parent_conv_id"))
+    digests = prefix_trie.id_list_digests(ends)
+    return (
+        nodes.join(parents, "parent", "left")
+        .join(digests, "node", "left")
+        .select(
+            F.col("conv").alias("conv_id"),
+            "depth",
+            "parent_conv_id",
+            "n_convs",
+            "n_children",
+            "n_leaves",
+            F.col("saved_bytes").alias("saved_tokens"),
+            F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+        )
+    )
+
+
+def documents_without_repeated_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each document loses when passages of 13 words that an earlier document has are removed."""
+    cut = phrase_automata.remove_repeated_phrases(read_table(spark, base_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -15,11 +15,11 @@ document, is run over them and locates every occurrence.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,21 +32,52 @@ WINDOW = 13
 GRAM = 5
 SIEVE_WORDS = 1 << 22
 
+_FACTOR = 0x9E3779B97F4A7C15
+_CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+_IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _FINGERPRINT = np.uint64((1 << FINGERPRINT_BITS) - 1)
 
 
-def _word_slices(text: bytes) -> Iterator[tuple[int, list[bytes]]]:
-    """The words of a text in slices, each with the number of its first word.
+class _Slice:
+    """Part of a text: the number of its first word, and where its words start and end."""
 
-    A slice starts with the last words of the one before, so that every
-    window lies in exactly one slice.
-    """
-    number, words = 0, []
+    def __init__(self, number: int, part: bytes):
+        self.number, self.part = number, part
+        space = np.ones(len(part) + 2, bool)
+        data = np.frombuffer(part, np.uint8)
+        space[1:-1] = _IS_SPACE[data]
+        edges = np.flatnonzero(space[1:] != space[:-1])
+        self.starts, self.ends = edges[::2], edges[1::2]
+
+    def words(self) -> np.ndarray:
+        """A name for every word: the sum of its bytes' codes, each times a power for its place."""
+        powers, inverse = _powers(len(self.part) + 1)
+        sums = np.zeros(len(self.part) + 1, np.uint64)
+        np.cumsum(_CODES[np.frombuffer(self.part, np.uint8)] * powers[: len(self.part)], out=sums[1:])
+        return (sums[self.ends] - sums[self.starts]) * inverse[self.starts]
+
+
+@lru_cache(maxsize=2)
+def _powers_up_to(bits: int) -> list[np.ndarray]:
+    steps = (_FACTOR, pow(_FACTOR, -1, 1 << 64))
+    return [np.multiply.accumulate(np.r_[np.uint64(1), np.full((1 << bits) - 1, step, np.uint64)]) for step in steps]
+
+
+def _powers(size: int) -> list[np.ndarray]:
+    """At least ``size`` powers of an odd number and of its inverse, modulo 2 to the power 64."""
+    return _powers_up_to(max(size.bit_length(), 21))
+
+
+def _slices(text: bytes) -> Iterator[_Slice]:
+    """A text in slices of at least ``WINDOW`` words, such that every window lies in exactly one."""
+    number, kept = 0, b""
     for part in text_slices(text):
-        kept = words[-(WINDOW - 1) :]
-        number += len(words) - len(kept)
-        words = kept + part.split()
-        yield number, words
+        own = _Slice(number, kept + part)
+        left = max(len(own.starts) - WINDOW + 1, 0)
+        if left:
+            yield own
+        kept = own.part[own.starts[left] :] if len(own.starts) else b""
+        number += left
 
 
 def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -59,9 +90,8 @@ def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return names
 
 
-def _names(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every window: its least gram's name and its own name."""
-    ones = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+def _names(ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every window: its least gram's name and its own name, from the names of the words."""
     twos = _pair(ones[:-1], ones[1:])
     fours = _pair(twos[:-2], twos[2:])
     eights = _pair(fours[:-4], fours[4:])
@@ -72,7 +102,7 @@ def _names(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         width *= 2
     rest = WINDOW - GRAM + 1 - width
     least = np.minimum(least[:-rest], least[rest:]) if rest else least
-    return least & _FINGERPRINT, _pair(eights[: len(words) - WINDOW + 1], eights[WINDOW - 8 :]) & _FINGERPRINT
+    return least & _FINGERPRINT, _pair(eights[: len(ones) - WINDOW + 1], eights[WINDOW - 8 :]) & _FINGERPRINT
 
 
 def _run_starts(values: np.ndarray) -> np.ndarray:
@@ -92,7 +122,7 @@ def _fingerprints(choose: Callable[[np.ndarray, np.ndarray], np.ndarray]):
         for batch in batches:
             found = [np.empty(0, np.uint64)]
             for text in batch.column("bytes"):
-                found += [choose(*_names(words)) for _, words in _word_slices(text.as_py()) if len(words) >= WINDOW]
+                found += [choose(*_names(part.words())) for part in _slices(text.as_py())]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).astype(np.int64))], ["fingerprint"])
 
     return read
@@ -114,19 +144,18 @@ def _passages(grams: np.ndarray, windows: np.ndarray):
         for batch in batches:
             rows, anchors, starts, ends, passages = [], [], [], [], []
             for row, text in enumerate(batch.column("bytes")):
-                for number, words in _word_slices(text.as_py()):
-                    if len(words) < WINDOW:
-                        continue
-                    least, own = _names(words)
+                for part in _slices(text.as_py()):
+                    least, own = _names(part.words())
                     least[~(_has(grams, least) & _has(windows, own))] = _FINGERPRINT
                     first = _run_starts(least)
                     for start, end, anchor in zip(first.tolist(), [*first[1:].tolist(), len(least)], least[first].tolist()):
                         if anchor != int(_FINGERPRINT):
                             rows.append(row)
                             anchors.append(anchor)
-                            starts.append(number + start)
-                            ends.append(number + end + WINDOW - 1)
-                            passages.append(b" ".join(words[start : end + WINDOW - 1]))
+                            end += WINDOW - 1
+                            starts.append(part.number + start)
+                            ends.append(part.number + end)
+                            passages.append(b" ".join(part.part[part.starts[start] : part.ends[end - 1]].split()))
             own = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
@@ -236,24 +265,35 @@ def remove_repeated_phrases(docs: DataFrame, id_column: str = "doc_id", text_col
     windows = _repeated(rows, total // 20, lambda least, own: own[_has(grams, least)])
     pieces = materialize(
         rows.mapInArrow(_passages(grams, windows), f"gram long, id {kind}, tag long, start long, end long, passage binary")
-        .withColumn("owner", F.struct(F.isnotnull("id").alias("known"), "id"))
         .withColumn("digest", F.xxhash64("passage")),
         "recurring_passages",
     )
 
-    texts = pieces.groupBy("gram", "digest", "passage").agg(F.min("owner").alias("first"))
-    firsts = materialize(texts, "first_passages")
-    shards = firsts.repartition("gram").sortWithinPartitions("gram", "first")
-    owner = firsts.schema["first"].dataType.simpleString()
-    located = shards.mapInArrow(_locate, f"gram long, digest long, first {owner}, ranges array<struct<start:long,end:long>>")
+    # Equal passages merge; their texts stay where they are.
+    unknown = F.bool_or(F.isnull("id"))
+    first = F.struct((~unknown).alias("known"), F.when(~unknown, F.min("id")).alias("id")).alias("first")
+    firsts = materialize(pieces.groupBy("gram", "digest").agg(first), "first_passages")
+    owner = F.struct(F.isnotnull("id").alias("known"), "id")
+
+    # Where passages differ but share a gram, they may overlap: one text of each goes to the gram's shard.
+    varied = firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    texts = mark(pieces, build_sieve(varied, F.col("gram")), F.col("gram"), "varied").where("varied")
+    texts = texts.join(firsts, ["gram", "digest"]).where(owner == F.col("first")).select("gram", "digest", "first", "passage")
+    shards = texts.repartition("gram").sortWithinPartitions("gram", "first", "digest")
+    kind_of_first = firsts.schema["first"].dataType.simpleString()
+    located = shards.mapInArrow(_locate, f"gram long, digest long, first {kind_of_first}, ranges array<struct<start:long,end:long>>")
+    located = located.groupBy("gram", "digest").agg(F.first("ranges").alias("ranges"))
 
     # A document after the first loses the whole passage, the first one what others had before it.
-    whole = pieces.join(firsts.select("gram", "digest", "first"), ["gram", "digest"]).where("owner <> first")
-    whole = whole.select("id", "tag", "start", "end")
-    partly = pieces.join(located, ["gram", "digest"]).where("owner = first").selectExpr("id", "tag", "start as at", "explode(ranges) as r")
-    partly = partly.selectExpr("id", "tag", "at + r.start as start", "at + r.end as end")
+    resolved = firsts.join(located, ["gram", "digest"], "left")
+    found = pieces.drop("passage").join(resolved, ["gram", "digest"])
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), (F.col("end") - F.col("start")).alias("end")))
+    lost = found.select("id", "tag", F.col("start").alias("at"), F.explode(F.when(owner != F.col("first"), whole).otherwise(F.col("ranges"))).alias("r"))
     ranges = materialize(
-        whole.union(partly).groupBy("id", "tag").agg(F.collect_set(F.struct("start", "end")).alias("ranges")), "phrase_ranges"
+        lost.groupBy("id", "tag").agg(
+            F.collect_set(F.struct((F.col("at") + F.col("r.start")).alias("start"), (F.col("at") + F.col("r.end")).alias("end"))).alias("ranges")
+        ),
+        "phrase_ranges",
     )
 
     # Only documents that lose something are shuffled.

@@ -30,7 +30,9 @@ from hinterland.session import materialize
 
 WINDOW = 13
 GRAM = 5
-SIEVE_WORDS = 1 << 22
+# 64-bit words of the two bit sets. Each executor keeps a copy of them on disk.
+GRAM_SIEVE = 1 << 20
+WINDOW_SIEVE = 1 << 21
 
 _FACTOR = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -128,11 +130,11 @@ def _fingerprints(choose: Callable[[np.ndarray, np.ndarray], np.ndarray]):
     return read
 
 
-def _repeated(rows: DataFrame, expected: int, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """A bit set of the chosen fingerprints that occur more than once."""
+def _repeated(rows: DataFrame, expected: int, size: int, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """A bit set, ``size`` words long, of the chosen fingerprints that occur more than once."""
     found = repeated_fingerprints(rows, expected, _fingerprints(choose))
-    sieve = build_sieve(found, F.col("fingerprint"), SIEVE_WORDS).toArrow()
-    bits = np.zeros(SIEVE_WORDS, np.uint64)
+    sieve = build_sieve(found, F.col("fingerprint"), size).toArrow()
+    bits = np.zeros(size, np.uint64)
     bits[sieve["_word"].to_numpy()] = sieve["_bits"].to_numpy().view(np.uint64)
     return bits
 
@@ -261,8 +263,8 @@ def remove_repeated_phrases(docs: DataFrame, id_column: str = "doc_id", text_col
     kind = rows.schema["id"].dataType.simpleString()
     total = rows.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
 
-    grams = _repeated(rows, total // 30, lambda least, own: least[_run_starts(least)])
-    windows = _repeated(rows, total // 20, lambda least, own: own[_has(grams, least)])
+    grams = _repeated(rows, total // 30, GRAM_SIEVE, lambda least, own: least[_run_starts(least)])
+    windows = _repeated(rows, total // 20, WINDOW_SIEVE, lambda least, own: own[_has(grams, least)])
     pieces = materialize(
         rows.mapInArrow(_passages(grams, windows), f"gram long, id {kind}, tag long, start long, end long, passage binary")
         .withColumn("digest", F.xxhash64("passage")),

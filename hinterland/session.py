@@ -65,14 +65,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return checkpoint_dir(spark, f"{warehouse}/_checkpoints")
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and return a scan of it.
 
     Later consumers read the stored columns (with pruning and pushdown)
     instead of recomputing the plan, and the lineage is cut, so a lost
-    executor never replays the upstream work.
+    executor never replays the upstream work. ``compression`` names another
+    codec than the session's, for tables of much text.
     """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{label}_{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.parquet(path)

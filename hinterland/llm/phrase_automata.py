@@ -269,12 +269,13 @@ def remove_repeated_phrases(docs: DataFrame, id_column: str = "doc_id", text_col
         rows.mapInArrow(_passages(grams, windows), f"gram long, id {kind}, tag long, start long, end long, passage binary")
         .withColumn("digest", F.xxhash64("passage")),
         "recurring_passages",
+        compression="zstd",
     )
 
-    # Equal passages merge; their texts stay where they are.
+    # Equal passages merge; their texts stay where they are. The steps below share this one shuffle.
     unknown = F.bool_or(F.isnull("id"))
     first = F.struct((~unknown).alias("known"), F.when(~unknown, F.min("id")).alias("id")).alias("first")
-    firsts = materialize(pieces.groupBy("gram", "digest").agg(first), "first_passages")
+    firsts = pieces.groupBy("gram", "digest").agg(first)
     owner = F.struct(F.isnotnull("id").alias("known"), "id")
 
     # Where passages differ but share a gram, they may overlap: one text of each goes to the gram's shard.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hinterland import census
 from hinterland.operators.catchment import (
     catchment_aggregate,
+    catchment_profile,
     feature_finals,
     feature_sums,
     multi_radius_pairs,
@@ -267,11 +268,5 @@ def incremental_catchments(
     inputs = Inputs(spark, base_dir)
     existing = workspace.table(table).select("Store")
     new_sites = inputs.shops.join(existing, inputs.shops["store_id"] == existing["Store"], "left_anti")
-    from hinterland.operators.catchment import catchment_profile
-
     rows = catchment_profile(new_sites, inputs.areas, order=False)
-    # Reading and appending the same table: materialise the new rows first.
-    staged = workspace.save(rows, f"_{table}_new", mode="replace")
-    workspace.save(staged, table, mode="append")
-    workspace.drop(f"_{table}_new")
-    return workspace.table(table).orderBy(*feature_order())
+    return workspace.save(rows, table, mode="append").orderBy(*feature_order())

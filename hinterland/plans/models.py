@@ -63,7 +63,7 @@ def kmeans_model(
 ) -> KMeansModel:
     """The workspace's saved k-means model, fitted and saved first if missing."""
     path = ws.path("models", name)
-    if not ws.has_path(path):
+    if not ws.has_model(path):
         model = fit_kmeans(feature_table(spark, base_dir, ws), "Store", FEATURES, k=k, seed=seed)
         model.save(spark, path)
     return KMeansModel.load(spark, path)
@@ -72,7 +72,7 @@ def kmeans_model(
 def pca_model(spark: SparkSession, base_dir: str, ws: Workspace, n_components: int = 2, name: str = "pca") -> PCAModel:
     """The workspace's saved PCA model, fitted and saved first if missing."""
     path = ws.path("models", name)
-    if not ws.has_path(path):
+    if not ws.has_model(path):
         model = fit_pca(feature_table(spark, base_dir, ws), FEATURES, n_components)
         model.save(spark, path)
     return PCAModel.load(spark, path)

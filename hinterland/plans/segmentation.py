@@ -179,11 +179,7 @@ def upsert_site_clusters(spark: SparkSession, base_dir: str, workspace: Workspac
     ids = batch.select(F.col("store_id").alias("StoreID"))
     kept = current.join(ids, "StoreID", "left_anti")
     merged = kept.unionByName(fresh.select(*current.columns))
-    # The table cannot be overwritten by a plan that reads it: stage first.
-    staged = workspace.save(merged, f"_{FINAL_TABLE}_staged", mode="replace")
-    workspace.save(staged, FINAL_TABLE, mode="replace")
-    workspace.drop(f"_{FINAL_TABLE}_staged")
-    return workspace.table(FINAL_TABLE).select("StoreID", "Cluster", "PCA_X", "PCA_Y", "K10Totalpop")
+    return workspace.save(merged, FINAL_TABLE).select("StoreID", "Cluster", "PCA_X", "PCA_Y", "K10Totalpop")
 
 
 # End-to-end run ----------------------------------------------------------------

@@ -41,21 +41,24 @@ def _write_batch(path: str):
     return write
 
 
-def register_sink(ws: Workspace, sink: str, table: str) -> None:
-    """Expose a sink folder as a table of the workspace (one partition per micro-batch)."""
-    spark = ws.spark
-    name = ws.qualified(table)
-    if not ws.exists(table):
-        spark.catalog.createTable(f"{ws.database}.{table}", path=sink, source="parquet")
-    spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
-
-
-def latest_per_key(spark: SparkSession, sink: str, key: str, columns: list[str]) -> DataFrame:
-    """The sink's row of the latest batch for each key."""
+def register_sink(ws: Workspace, sink: str, table: str, keys: list[str], columns: list[str]) -> DataFrame:
+    """Expose a sink folder as a view of the workspace with one row per key, and return it.
+
+    The view picks the latest batch of each key when it is read, so a batch
+    written again after a stop changes nothing and later batches show at once.
+    """
+    found = latest_per_key(ws.spark, sink, keys, columns)
+    latest = ", ".join(f"max_by(`{c}`, batch_id) AS `{c}`" for c in columns)
+    named = ", ".join(f"`{k}`" for k in keys)
+    ws.spark.sql(f"CREATE OR REPLACE VIEW {ws.qualified(table)} AS SELECT {named}, {latest} FROM parquet.`{sink}` GROUP BY {named}")
+    return found
+
+
+def latest_per_key(spark: SparkSession, sink: str, keys: list[str], columns: list[str]) -> DataFrame:
+    """The sink's row of the latest batch for each key (one or more columns)."""
     df = spark.read.parquet(sink)
-    best = df.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("batch_id")).alias("_r"))
-    return best.select(key, *[F.col("_r")[c].alias(c) for c in columns])
+    best = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("batch_id")).alias("_r"))
+    return best.select(*keys, *[F.col("_r")[c].alias(c) for c in columns])
 
 
 def run_to_end(query) -> None:
@@ -98,26 +101,20 @@ def stream_site_catchment_population(spark: SparkSession, base_dir: str, workspa
     ws = workspace_for(spark, workspace, "stream")
     q, sink = site_population_stream(spark, base_dir, ws)
     run_to_end(q)
-    register_sink(ws, sink, "site_population_sink")
-    return latest_per_key(spark, sink, "Store", ["k10_OAs", "K10Totalpop"])
+    return register_sink(ws, sink, "site_population_sink", ["Store"], ["k10_OAs", "K10Totalpop"])
 
 
 def census_pivot_stream(spark: SparkSession, base_dir: str, ws: Workspace, topic: str = "TS001", name: str = "census_pivot"):
-    """Start the stream of long census rows that keeps per-area pivot sums up to date.
+    """Start the stream of long census rows that keeps the sums per area and category up to date.
 
-    A streaming aggregation keeps the running sums per area in the state
-    store, so late rows of an area update its row; each micro-batch emits
-    the areas it changed (update mode) and upserts them into the sink.
+    A streaming aggregation keeps the running sums in the state store, so late
+    rows of an area update them; each micro-batch emits the sums it changed.
+    Categories are rows here and become columns when the sink is read, so that
+    a category which first arrives later fits the stored state.
     """
-    codes = Inputs(spark, base_dir).categories[topic]
     sink = ws.path("sinks", name)
     rows = _stream_source(spark, base_dir, "area_counts").where(F.col("topic") == F.lit(topic))
-    sums = rows.groupBy(F.col("output_areas").alias(census.AREA_KEY)).agg(
-        *[
-            F.sum(F.when(F.col("category_code") == F.lit(c), F.col("observation"))).alias(census.topic_column(topic, c))
-            for c in codes
-        ]
-    )
+    sums = rows.groupBy(F.col("output_areas").alias(census.AREA_KEY), "category_code").agg(F.sum("observation").alias("observation"))
     q = (
         sums.writeStream.outputMode("update")
         .foreachBatch(_write_batch(sink))
@@ -125,16 +122,29 @@ def census_pivot_stream(spark: SparkSession, base_dir: str, ws: Workspace, topic
         .trigger(availableNow=True)
         .start()
     )
-    return q, sink, [census.topic_column(topic, c) for c in codes]
+    return q, sink
+
+
+def register_pivot_sink(ws: Workspace, sink: str, table: str, topic: str) -> DataFrame:
+    """Expose the sums of a census stream as a view with one row per area and a column per category."""
+    sums = register_sink(ws, sink, f"{table}_sums", [census.AREA_KEY, "category_code"], ["observation"])
+    codes = sorted(r[0] for r in sums.select("category_code").distinct().collect())
+    cells = [f"max(CASE WHEN category_code = {c} THEN observation END) AS `{census.topic_column(topic, c)}`" for c in codes]
+    ws.spark.sql(
+        f"CREATE OR REPLACE VIEW {ws.qualified(table)} AS "
+        f"SELECT {census.AREA_KEY}, {', '.join(cells)} FROM {ws.qualified(f'{table}_sums')} GROUP BY {census.AREA_KEY}"
+    )
+    return ws.spark.table(ws.qualified(table))
 
 
-def stream_census_pivot(spark: SparkSession, base_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Per-area ``TS001`` pivot sums maintained while long census rows stream in."""
+def stream_census_pivot(
+    spark: SparkSession, base_dir: str, workspace: Workspace | None = None, topic: str = "TS001"
+) -> DataFrame:
+    """Per-area pivot sums of a topic, maintained while long census rows stream in."""
     ws = workspace_for(spark, workspace, "stream")
-    q, sink, cols = census_pivot_stream(spark, base_dir, ws)
+    q, sink = census_pivot_stream(spark, base_dir, ws, topic)
     run_to_end(q)
-    register_sink(ws, sink, "census_pivot_sink")
-    return latest_per_key(spark, sink, census.AREA_KEY, cols)
+    return register_pivot_sink(ws, sink, "census_pivot_sink", topic)
 
 
 def scoring_stream(spark: SparkSession, base_dir: str, ws: Workspace, name: str = "scored_sites"):
@@ -164,5 +174,4 @@ def stream_score_arriving_sites(spark: SparkSession, base_dir: str, workspace: W
     ws = workspace_for(spark, workspace, "stream")
     q, sink = scoring_stream(spark, base_dir, ws)
     run_to_end(q)
-    register_sink(ws, sink, "scored_sites_sink")
-    return latest_per_key(spark, sink, "StoreID", ["Cluster", "PCA_X", "PCA_Y"])
+    return register_sink(ws, sink, "scored_sites_sink", ["StoreID"], ["Cluster", "PCA_X", "PCA_Y"])

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hinterland.functions.geo import make_point
 from hinterland.operators.catchment import site_points
@@ -97,15 +98,50 @@ def test_create_only_save_fails_the_second_time(spark):
     assert ws.save(df, "once", mode="replace").count() == 3
 
 
-def test_stream_restart_neither_loses_nor_repeats(spark, data_dir):
-    base = str(data_dir / "sf0.001")
-    ws = Workspace.fresh(spark, "stream")
-    q, sink, cols = streaming.census_pivot_stream(spark, base, ws)
-    streaming.run_to_end(q)
-    first = sorted(tuple(r) for r in streaming.latest_per_key(spark, sink, "Output_Areas", cols).collect())
-    q, sink, cols = streaming.census_pivot_stream(spark, base, ws)
-    streaming.run_to_end(q)
-    again = sorted(tuple(r) for r in streaming.latest_per_key(spark, sink, "Output_Areas", cols).collect())
-    assert first == again
-    keys = [r[0] for r in again]
-    assert len(keys) == len(set(keys))
+def test_stopped_write_leaves_the_table(spark, monkeypatch):
+    ws = Workspace.fresh(spark, "t")
+    ws.save(spark.range(3), "numbers")
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Workspace, "_commit", stop)
+        ws.save(spark.range(9), "numbers")
+    assert ws.table("numbers").count() == 3
+    # A table may be replaced by what is read from it.
+    assert ws.save(ws.table("numbers").where("id > 0"), "numbers").count() == 2
+    assert ws.save(spark.range(5), "numbers", mode="append").count() == 7
+    assert spark.table(ws.qualified("numbers")).count() == 7
+    assert ws.tables() == ["numbers"]
+    ws.drop("numbers")
+    assert not ws.exists("numbers") and ws.tables() == []
+
+
+def test_cut_commit_does_not_count(spark):
+    ws = Workspace.fresh(spark, "t")
+    ws.save(spark.range(3), "numbers")
+    number, folders = ws._latest("numbers")
+    fs, path = ws._hadoop(f"{ws._commits('numbers')}/{number + 1}")
+    fs.create(path, False).close()
+    assert ws.table("numbers").count() == 3
+    assert ws.save(spark.range(4), "numbers").count() == 4
+
+
+def test_census_stream_takes_late_files_and_new_codes(spark, data_dir, tmp_path):
+    """The sink keeps one row per area while files arrive, with a category that the first run had not seen."""
+    counts = spark.read.parquet(str(data_dir / "sf0.001" / "area_counts.parquet")).where("topic = 'TS001'")
+    late = (F.col("category_code") == 2) | (F.xxhash64("output_areas") % 3 == 0)
+    ws, source = Workspace.fresh(spark, "stream"), str(tmp_path / "area_counts.parquet")
+
+    def expected(rows):
+        return sorted(map(tuple, rows.groupBy("output_areas").pivot("category_code").agg(F.sum("observation")).collect()), key=repr)
+
+    counts.where(~late).write.parquet(source)
+    first = streaming.stream_census_pivot(spark, str(tmp_path), ws)
+    assert sorted(map(tuple, first.collect()), key=repr) == expected(counts.where(~late))
+    counts.where(late).write.mode("append").parquet(source)
+    for _ in range(2):  # the second time no file has arrived
+        found = streaming.stream_census_pivot(spark, str(tmp_path), ws)
+        assert sorted(map(tuple, found.collect()), key=repr) == expected(counts)
+        assert spark.table(ws.qualified("census_pivot_sink")).count() == counts.select("output_areas").distinct().count()

@@ -319,6 +319,42 @@ def segment_sites_per_region(
     return segments_by_group(features, "region", ws, k, seed).select("region", "Store", "cluster")
 
 
+def stability_without_each_group(sites: DataFrame, group_col: str, ws: Workspace, k: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How far the clusters of ``sites`` persist when the model is fitted without each group in turn.
+
+    ``sites`` has ``Store``, ``cluster``, the features and a group. All refits
+    run in the same rounds. Columns: ``left_out``, ``Store``, ``cluster``,
+    ``refit_cluster`` and ``agreement``: of the sites that share a site's old or
+    new cluster, the share that have both in common. Clusters meet in a small
+    table of counts, never site by site.
+    """
+    groups = [r[0] for r in sites.select(group_col).distinct().collect()]
+    others = F.explode(F.filter(F.array(*[F.lit(g) for g in sorted(groups)]), lambda g: g != F.col(group_col)))
+    copies = sites.select("Store", "cluster", *FEATURES, others.alias("left_out"))
+    refits = segments_by_group(copies.withColumnRenamed("cluster", "first_cluster"), "left_out", ws, k, seed)
+    fits = ws.save(refits.select("left_out", "Store", F.col("first_cluster").alias("cluster"), F.col("cluster").alias("refit_cluster")), "refits")
+    both = fits.groupBy("left_out", "cluster", "refit_cluster").agg(F.count(F.lit(1)).alias("both"))
+    old = fits.groupBy("left_out", "cluster").agg(F.count(F.lit(1)).alias("old"))
+    new = fits.groupBy("left_out", "refit_cluster").agg(F.count(F.lit(1)).alias("new"))
+    counts = both.join(old, ["left_out", "cluster"]).join(new, ["left_out", "refit_cluster"])
+    agreement = F.col("both") / (F.col("old") + F.col("new") - F.col("both"))
+    shares = counts.select("left_out", "cluster", "refit_cluster", agreement.alias("agreement"))
+    return fits.join(shares, ["left_out", "cluster", "refit_cluster"], "left").select(
+        "left_out", "Store", "cluster", "refit_cluster", "agreement"
+    )
+
+
+def segment_stability(
+    spark: SparkSession, base_dir: str, k: int = 10, seed: int = DEFAULT_SEED, workspace: Workspace | None = None
+) -> DataFrame:
+    """Refit the site segments without each region in turn, and how far each site's segment persists."""
+    ws = workspace_for(spark, workspace, "stability")
+    regions = Inputs(spark, base_dir).shops.select(F.col("store_id").alias("Store"), "region")
+    scored = kmeans_model(spark, base_dir, ws, k, seed).predict(feature_table(spark, base_dir, ws), "cluster")
+    sites = ws.save(scored.where("cluster is not null").join(regions, "Store").select("Store", "cluster", *FEATURES, "region"), "scored_sites")
+    return stability_without_each_group(sites, "region", ws, k, seed).withColumnRenamed("left_out", "left_out_region")
+
+
 def catchment_features_by_collection(
     spark: SparkSession, base_dir: str, k: int = 10, seed: int = DEFAULT_SEED, workspace: Workspace | None = None
 ) -> DataFrame:

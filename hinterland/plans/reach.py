@@ -17,11 +17,16 @@ from hinterland.sources.workspace import Workspace
 RADIUS = census.CATCHMENT_RADIUS_M
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """``df`` over all cores: few rows make very many pairs, which their size in bytes does not show."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def located_areas(inputs: Inputs) -> DataFrame:
     """Areas with a centroid: code, authority, residents (0 if a count is missing) and centroid, stored."""
     residents = F.coalesce(pop_expr(), F.lit(0)).cast("long").alias("residents")
     areas = inputs.areas.select(census.AREA_KEY, census.AUTHORITY, residents, census.CENTROID)
-    return materialize(areas.where(F.col(census.CENTROID).isNotNull()), "located_areas")
+    return materialize(_spread(areas.where(F.col(census.CENTROID).isNotNull())), "located_areas")
 
 
 def _residents_around(places: DataFrame, areas: DataFrame) -> DataFrame:
@@ -40,7 +45,7 @@ def plan_sites(areas: DataFrame, sites: DataFrame, n: int = 10) -> list[tuple]:
     figures.
     """
     reached = catchment_pairs(sites, areas).select(census.AREA_KEY).distinct()
-    open_areas = materialize(areas.join(reached, census.AREA_KEY, "left_anti"), "open_areas")
+    open_areas = materialize(_spread(areas.join(reached, census.AREA_KEY, "left_anti")), "open_areas")
     places = areas.select(F.col(census.AREA_KEY).alias("place"), F.col(census.AUTHORITY).alias("authority"), F.col(census.CENTROID).alias("point"))
     gains = materialize(places.join(_residents_around(places, open_areas), "place").withColumnRenamed("around", "gain"), "gains")
     everyone, still_open = (frame.agg(F.sum("residents")).first()[0] or 0 for frame in (areas, open_areas))

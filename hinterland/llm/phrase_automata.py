@@ -3,13 +3,14 @@
 A passage repeats when a window of ``WINDOW`` consecutive words does. Repeated
 windows are confirmed in two sweeps of fingerprints: first of one short gram
 for each window, then of the windows themselves where that gram repeats.
-What is left of a document are its recurring passages. They are cut where the
-least gram of the windows changes, and equal passages become one row with the
-first document that has them, however many copies there are.
-
-Passages with the same least gram are one shard. Where its passages differ,
-an Aho-Corasick automaton of the shard's windows, each with its first
-document, is run over them and locates every occurrence.
+What is left of a document are its recurring passages. Equal passages become
+one row with the first document that has them, however many copies there are;
+documents after the first lose them whole.
+
+The distinct passages may still overlap. They are cut where the least gram of
+their windows changes, and the parts with one gram are a shard. An
+Aho-Corasick automaton of the shard's windows, each with its first document,
+is run over the parts and locates every occurrence in a later document.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ GRAM = 5
 # 64-bit words of the two bit sets. Each executor keeps a copy of them on disk.
 GRAM_SIEVE = 1 << 20
 WINDOW_SIEVE = 1 << 21
+PASSAGES_AT_ONCE = 1000
 
 _FACTOR = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -140,47 +142,64 @@ def _repeated(rows: DataFrame, expected: int, size: int, choose: Callable[[np.nd
 
 
 def _passages(grams: np.ndarray, windows: np.ndarray):
-    """Cut out the passages whose windows all recur, at each change of the least gram."""
+    """Cut out the longest passages whose windows all recur."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, anchors, starts, ends, passages = [], [], [], [], []
+            found = []
             for row, text in enumerate(batch.column("bytes")):
                 for part in _slices(text.as_py()):
                     least, own = _names(part.words())
-                    least[~(_has(grams, least) & _has(windows, own))] = _FINGERPRINT
-                    first = _run_starts(least)
-                    for start, end, anchor in zip(first.tolist(), [*first[1:].tolist(), len(least)], least[first].tolist()):
-                        if anchor != int(_FINGERPRINT):
-                            rows.append(row)
-                            anchors.append(anchor)
-                            end += WINDOW - 1
-                            starts.append(part.number + start)
-                            ends.append(part.number + end)
-                            passages.append(b" ".join(part.part[part.starts[start] : part.ends[end - 1]].split()))
+                    edges = np.flatnonzero(np.diff(_has(grams, least) & _has(windows, own), prepend=False, append=False))
+                    for start, end in zip(edges[::2].tolist(), (edges[1::2] + WINDOW - 1).tolist()):
+                        passage = b" ".join(part.part[part.starts[start] : part.ends[end - 1]].split())
+                        found.append((row, part.number + start, part.number + end, passage))
+            rows, starts, ends, passages = zip(*found) if found else ((),) * 4
             own = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(anchors, pa.int64()),
                     batch.column("id").take(own),
                     batch.column("tag").take(own),
                     pa.array(starts, pa.int64()),
                     pa.array(ends, pa.int64()),
                     pa.array(passages, pa.binary()),
                 ],
-                ["gram", "id", "tag", "start", "end", "passage"],
+                ["id", "tag", "start", "end", "passage"],
             )
 
     return run
 
 
+def _by_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut passages at each change of the least gram of their windows."""
+    for batch in (b.slice(at, PASSAGES_AT_ONCE) for b in batches for at in range(0, b.num_rows, PASSAGES_AT_ONCE)):
+        found = []
+        for row, (start, passage) in enumerate(zip(batch.column("start").to_pylist(), batch.column("passage").to_pylist())):
+            for part in _slices(passage):
+                least, _ = _names(part.words())
+                first = _run_starts(least)
+                for at, end, gram in zip(first.tolist(), [*first[1:].tolist(), len(least)], least[first].tolist()):
+                    text = part.part[part.starts[at] : part.ends[end + WINDOW - 2]].lstrip()
+                    found.append((row, gram, start + part.number + at, text))
+        rows, grams, starts, texts = zip(*found) if found else ((),) * 4
+        own = pa.array(rows, pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(grams, pa.int64()),
+                batch.column("id").take(own),
+                batch.column("tag").take(own),
+                pa.array(starts, pa.int64()),
+                pa.array(texts, pa.binary()),
+            ],
+            ["gram", "id", "tag", "start", "passage"],
+        )
+
+
 def _occurrences(passages: list[list[bytes]], firsts: list[int]) -> list[list[tuple[int, int]]]:
     """Word ranges of each passage that are windows of an earlier document.
 
     ``firsts`` ascends and numbers the first document of each passage.
     """
-    if firsts[0] == firsts[-1]:
-        return [[] for _ in passages]
     numbers: dict[bytes, int] = {}
     keys = [tuple([numbers.setdefault(w, len(numbers)) for w in words]) for words in passages]
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
@@ -197,36 +216,32 @@ def _occurrences(passages: list[list[bytes]], firsts: list[int]) -> list[list[tu
 
 
 def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per passage, the ranges that occur earlier. Passages come by gram and first document."""
-    names = ["gram", "digest", "first", "ranges"]
-    kinds = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    rows: list[tuple] = []
-
-    def finish() -> Iterator[pa.RecordBatch]:
-        if not rows:
-            return
-        firsts = np.cumsum([a["first"] != b["first"] for a, b in zip(rows, [rows[0], *rows])]).tolist()
-        found = _occurrences([row["passage"].split(b" ") for row in rows], firsts)
-        for row, ranges in zip(rows, found):
-            if ranges:
-                yield row | {"ranges": [{"start": s, "end": e} for s, e in ranges]}
-
+    """The word ranges that occur in an earlier document. Parts come by gram and document."""
+    names = ["id", "tag", "start", "end"]
+    rows: list[dict] = []
+
+    def finish() -> Iterator[tuple]:
+        firsts = np.cumsum([a["id"] != b["id"] for a, b in zip(rows, [rows[0], *rows])]).tolist()
+        if firsts[-1]:
+            found = _occurrences([row["passage"].split(b" ") for row in rows], firsts)
+            for row, ranges in zip(rows, found):
+                yield from ((row["id"], row["tag"], row["start"] + start, row["start"] + end) for start, end in ranges)
+
+    def table(found: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
+        columns = zip(*found) if found else ((),) * 4
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, [kind] + [pa.int64()] * 3)], names)
+
+    kind = None
     for batch in batches:
-        kind = batch.schema.field("first").type
-        out = []
+        kind, found = batch.schema.field("id").type, []
         for row in batch.to_pylist():
             if rows and row["gram"] != rows[0]["gram"]:
-                out += finish()
+                found += finish()
                 rows.clear()
             rows.append(row)
-        yield _table(out, names, kind, kinds)
+        yield table(found, kind)
     if rows:
-        yield _table(list(finish()), names, kind, kinds)
-
-
-def _table(rows: list[dict], names: list[str], first: pa.DataType, ranges: pa.DataType) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), first, ranges]
-    return pa.RecordBatch.from_arrays([pa.array([row[n] for row in rows], k) for n, k in zip(names, kinds)], names)
+        yield table(list(finish()), kind)
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,38 +280,24 @@ def remove_repeated_phrases(docs: DataFrame, id_column: str = "doc_id", text_col
 
     grams = _repeated(rows, total // 30, GRAM_SIEVE, lambda least, own: least[_run_starts(least)])
     windows = _repeated(rows, total // 20, WINDOW_SIEVE, lambda least, own: own[_has(grams, least)])
-    pieces = materialize(
-        rows.mapInArrow(_passages(grams, windows), f"gram long, id {kind}, tag long, start long, end long, passage binary")
-        .withColumn("digest", F.xxhash64("passage")),
+    passages = materialize(
+        rows.mapInArrow(_passages(grams, windows), f"id {kind}, tag long, start long, end long, passage binary")
+        .withColumn("name", F.struct(F.xxhash64("passage"), F.xxhash64(F.lit(1), "passage"))),
         "recurring_passages",
         compression="zstd",
     )
 
-    # Equal passages merge; their texts stay where they are. The steps below share this one shuffle.
+    # The first document of each passage; a null id comes before all others.
     unknown = F.bool_or(F.isnull("id"))
-    first = F.struct((~unknown).alias("known"), F.when(~unknown, F.min("id")).alias("id")).alias("first")
-    firsts = pieces.groupBy("gram", "digest").agg(first)
-    owner = F.struct(F.isnotnull("id").alias("known"), "id")
-
-    # Where passages differ but share a gram, they may overlap: one text of each goes to the gram's shard.
-    varied = firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    texts = mark(pieces, build_sieve(varied, F.col("gram")), F.col("gram"), "varied").where("varied")
-    texts = texts.join(firsts, ["gram", "digest"]).where(owner == F.col("first")).select("gram", "digest", "first", "passage")
-    shards = texts.repartition("gram").sortWithinPartitions("gram", "first", "digest")
-    kind_of_first = firsts.schema["first"].dataType.simpleString()
-    located = shards.mapInArrow(_locate, f"gram long, digest long, first {kind_of_first}, ranges array<struct<start:long,end:long>>")
-    located = located.groupBy("gram", "digest").agg(F.first("ranges").alias("ranges"))
-
-    # A document after the first loses the whole passage, the first one what others had before it.
-    resolved = firsts.join(located, ["gram", "digest"], "left")
-    found = pieces.drop("passage").join(resolved, ["gram", "digest"])
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), (F.col("end") - F.col("start")).alias("end")))
-    lost = found.select("id", "tag", F.col("start").alias("at"), F.explode(F.when(owner != F.col("first"), whole).otherwise(F.col("ranges"))).alias("r"))
+    firsts = passages.groupBy("name").agg(F.when(~unknown, F.min("id")).alias("first"))
+    is_first = F.col("id").eqNullSafe(F.col("first"))
+    whole = passages.drop("passage").join(firsts, "name").where(~is_first).select("id", "tag", "start", "end")
+    distinct = passages.join(firsts, "name").where(is_first).select("id", "tag", "start", "passage")
+    parts = distinct.mapInArrow(_by_gram, f"gram long, id {kind}, tag long, start long, passage binary")
+    shards = parts.repartition("gram").sortWithinPartitions("gram", "id")
+    located = shards.mapInArrow(_locate, f"id {kind}, tag long, start long, end long")
     ranges = materialize(
-        lost.groupBy("id", "tag").agg(
-            F.collect_set(F.struct((F.col("at") + F.col("r.start")).alias("start"), (F.col("at") + F.col("r.end")).alias("end"))).alias("ranges")
-        ),
-        "phrase_ranges",
+        whole.unionByName(located).groupBy("id", "tag").agg(F.collect_set(F.struct("start", "end")).alias("ranges")), "phrase_ranges"
     )
 
     # Only documents that lose something are shuffled.

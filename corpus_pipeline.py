@@ -1,8 +1,8 @@
 """The corpus pipeline: from raw documents to a mixed training set.
 
 Each stage takes the documents that the stage before it kept and returns a
-DataFrame, which is written as Parquet and read again for the next stage. A
-stopped run can therefore go on from the last stage written.
+DataFrame, which is written as Parquet and read again for the next stage, so
+that a lost executor never repeats an earlier stage.
 """
 
 from __future__ import annotations

@@ -11,6 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: A rule is joined in this many copies, so that a very common host is spread over as many tasks.
+SPREAD = 16
+
+# Scheme, user, host, port and path. Crawled addresses hold characters that a strict parser refuses.
+_ADDRESS = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^/?#:]*)[^/?#]*([^?#]*)"
+
 
 def _normalised(rule: Column) -> Column:
     """``rule`` with its host in lower case and without slashes at its end."""
@@ -44,22 +50,25 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     rule, a host or a fetch time is not blocked, and its other two columns are
     null. Columns with the new names are replaced.
     """
-    host = F.lower(F.try_parse_url("url", F.lit("HOST")))
-    path = F.coalesce(F.try_parse_url("url", F.lit("PATH")), F.lit(""))
+    host = F.rtrim(F.lower(F.regexp_extract("url", _ADDRESS, 1)), F.lit("."))
+    path = F.regexp_extract("url", _ADDRESS, 2)
     visits = (
         captures.select("url", "fetched_at").where("fetched_at is not null").distinct()
         .select("url", "fetched_at", F.split(host, r"\.").alias("names"), F.split(path, "/").alias("parts"), host.alias("host"))
-        .where("host is not null")
+        .where("host <> ''")
     )
     domains = F.expr("transform(sequence(1, size(names)), i -> array_join(slice(names, i, size(names)), '.'))")
     folders = F.expr("""
         transform(filter(sequence(1, size(parts)), i -> i > 1 and parts[i - 1] <> ''),
                   i -> concat(host, array_join(slice(parts, 1, i), '/')))
     """)
-    asked = visits.select("url", "fetched_at", F.explode(F.array_union(domains, folders)).alias("asked"))
-    intervals = validity_intervals(entries)
+    share = F.pmod(F.xxhash64("url", "fetched_at"), F.lit(SPREAD)).cast("int").alias("share")
+    asked = visits.select("url", "fetched_at", share, F.explode(F.array_union(domains, folders)).alias("asked"))
+    shares = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("copy")
+    intervals = validity_intervals(entries).select("*", shares)
     active = asked.join(
-        intervals, F.expr("asked = rule and fetched_at >= since and (until is null or fetched_at < until)")
+        intervals,
+        F.expr("asked = rule and share = copy and fetched_at >= since and (until is null or fetched_at < until)"),
     )
     order = F.struct((-F.length("rule")).alias("size"), "rule", "since", "blocked")
     verdicts = active.groupBy(F.col("url").alias("_url"), F.col("fetched_at").alias("_at")).agg(F.min(order).alias("_best"))

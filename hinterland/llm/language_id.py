@@ -2,9 +2,9 @@
 
 A document may mix languages. Its letter trigrams are taken in short runs;
 each run has a likelihood under every language. Expectation-maximisation
-finds the language proportions that explain the runs best. Fits with one,
-two or three languages are compared by a penalised likelihood, so that a
-further language is only accepted when it explains enough.
+finds the language proportions that explain the runs best. The set of
+languages starts with one and grows while a penalised likelihood improves, so
+that a further language is only accepted when it explains enough.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, MapType, StringType, StructType
 
 from hinterland.llm.batches import bound_text_batches
 
@@ -24,7 +24,7 @@ UNKNOWN = "und"
 BUCKETS = 1 << 16
 RUN = 48
 ROUNDS = 12
-MOST_LANGUAGES = 3
+RESULTS = ["lang_pred", "score", "lang_shares"]
 CHARACTERS_AT_ONCE = 1 << 18
 
 # Letters stand for their lower case; everything else is a space.
@@ -37,7 +37,12 @@ def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     A space is put before and two after each text, so every text has trigrams.
     """
     codes = np.frombuffer("".join(f" {t}  " for t in texts).encode("utf-32-le", "replace"), np.uint32)
-    letters = np.where(codes < 1 << 16, _LETTERS[np.minimum(codes, (1 << 16) - 1)], codes)
+    letters = _LETTERS[np.minimum(codes, (1 << 16) - 1)]
+    rare = np.flatnonzero(codes >= 1 << 16)
+    if len(rare):
+        # Of the characters beyond the table, such as emoji, few are letters.
+        found, which = np.unique(codes[rare], return_inverse=True)
+        letters[rare] = np.array([ord(c.lower()[0]) if (c := chr(i)).isalpha() else 32 for i in found], np.uint32)[which]
     hashed = letters[:-2] * np.uint32(0x9E3779B1)
     hashed ^= letters[1:-1] * np.uint32(0x85EBCA77)
     hashed ^= letters[2:] * np.uint32(0xC2B2AE3D)
@@ -57,37 +62,42 @@ class LanguageModel:
 
     def predict(self, texts: Iterable[str | None]) -> tuple[list[str], np.ndarray]:
         """The main language of each text and its share of the text."""
-        names, scores = [], []
+        return self.main_languages(self.mixtures(texts))
+
+    def main_languages(self, shares: np.ndarray) -> tuple[list[str], np.ndarray]:
+        """The language with the largest share in each row of ``shares``, and that share."""
+        if not self.languages:
+            return [UNKNOWN] * len(shares), np.zeros(len(shares))
+        scores = np.clip(shares.max(axis=1), 0, 1)
+        return [self.languages[i] if top > 0 else UNKNOWN for i, top in zip(shares.argmax(axis=1), scores)], scores
+
+    def mixtures(self, texts: Iterable[str | None]) -> np.ndarray:
+        """The share of every language in each text; all are 0 in a text without letters."""
+        shares = [np.empty((0, len(self.languages)))]
         batch, size = [], 0
         for text in texts:
             batch.append(text or "")
             size += len(batch[-1])
             if size >= CHARACTERS_AT_ONCE:
-                self._add(batch, names, scores)
+                shares.append(self._mixtures(batch))
                 batch, size = [], 0
         if batch:
-            self._add(batch, names, scores)
-        return names, np.concatenate(scores) if scores else np.empty(0)
+            shares.append(self._mixtures(batch))
+        return np.concatenate(shares)
 
-    def _add(self, texts: list[str], names: list[str], scores: list[np.ndarray]) -> None:
+    def _mixtures(self, texts: list[str]) -> np.ndarray:
+        if not self.languages:
+            return np.empty((len(texts), 0))
         grams, used, starts = _trigrams(texts)
         ends = np.append(starts[1:], len(grams))
         sizes = np.add.reduceat(used, starts, dtype=np.int64)
-        if not self.languages:
-            names += [UNKNOWN] * len(texts)
-            scores.append(np.zeros(len(texts)))
-            return
         per_text = -(-(ends - starts) // RUN)
         first = np.cumsum(per_text) - per_text
         owner = np.repeat(np.arange(len(texts)), per_text)
         runs = starts[owner] + RUN * (np.arange(len(owner)) - first[owner])
         weight = np.add.reduceat(used, runs, dtype=np.int64).astype(float)
         fits = np.stack([np.add.reduceat(np.where(used, row[grams], 0), runs) for row in self.log_p], axis=1)
-        shares = self._shares(fits, weight, first, owner, sizes)
-        best = shares.argmax(axis=1)
-        known = sizes > 0
-        names += [self.languages[i] if ok else UNKNOWN for i, ok in zip(best, known)]
-        scores.append(np.where(known, np.clip(shares.max(axis=1), 0, 1), 0.0))
+        return np.where(sizes[:, None] > 0, self._shares(fits, weight, first, owner, sizes), 0.0)
 
     def _shares(self, fits, weight, first, owner, sizes) -> np.ndarray:
         top = fits.max(axis=1, keepdims=True)
@@ -111,11 +121,14 @@ class LanguageModel:
         best = np.eye(len(self.languages))[alone.argmax(axis=1)]
         gain = alone.max(axis=1)
         penalty = 0.5 * np.log(np.maximum(sizes, 2))
-        for count in range(2, min(MOST_LANGUAGES, len(self.languages)) + 1):
+        growing = np.ones(len(first), bool)
+        for count in range(2, len(self.languages) + 1):
             shares, likelihood = fit((order < count).astype(float))
             score = likelihood - (count - 1) * 2 * penalty
-            better = score > gain
-            best[better], gain[better] = shares[better], score[better]
+            growing &= score > gain
+            if not growing.any():
+                break
+            best[growing], gain[growing] = shares[growing], score[growing]
         return best
 
 
@@ -156,21 +169,27 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 2000) -> L
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the share of the text in that language.
+    """``docs`` with ``lang_pred``, ``score`` and ``lang_shares``.
 
-    A text that is null or has no letter gets ``und`` and 0. Existing columns
-    of these names are replaced.
+    ``lang_shares`` maps each language of the text to its share; ``score`` is
+    the share of ``lang_pred``, the largest. A text that is null or has no
+    letter gets ``und``, 0 and an empty map. Existing columns of these names
+    are replaced.
     """
 
     def predict(batches):
         for batch in batches:
-            names, scores = model.predict(text.as_py() for text in batch.column(text_column))
-            columns = [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "lang_pred", "score"])
+            shares = model.mixtures(text.as_py() for text in batch.column(text_column))
+            names, scores = model.main_languages(shares)
+            parts = [[(model.languages[i], row[i]) for i in np.flatnonzero(row)] for row in shares]
+            columns = [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(parts, pa.map_(pa.string(), pa.float64()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *RESULTS])
 
     bound_text_batches(docs.sparkSession)
-    rows = docs.drop("lang_pred", "score")
-    schema = StructType(list(rows.schema.fields)).add("lang_pred", "string").add("score", "double")
+    rows = docs.drop(*RESULTS)
+    schema = StructType(list(rows.schema.fields))
+    for name, kind in zip(RESULTS, (StringType(), DoubleType(), MapType(StringType(), DoubleType()))):
+        schema = schema.add(name, kind)
     return rows.mapInArrow(predict, schema)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hinterland.llm import jobs
 from hinterland.llm.decontamination import remove_benchmark_passages
 from hinterland.llm.exact_dedup import exact_duplicates, text_sha256
-from hinterland.llm.language_id import UNKNOWN, identify_languages
+from hinterland.llm.language_id import RESULTS, UNKNOWN, identify_languages
 from hinterland.llm.sieve import keep_first, without_ids
 from hinterland.session import materialize
 from hinterland.sources.tables import read_table
@@ -27,8 +27,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     model = jobs.language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, model)
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    # The corpus may have columns of its own with the names of the results.
+    own = {name: f"_own_{name}" for name in RESULTS if name in docs.columns}
+    found = identify_languages(docs.withColumnsRenamed(own), model).where(F.col("lang_pred") != UNKNOWN)
+    return found.select(*[F.col(own.get(name, name)).alias(name) for name in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -422,8 +422,26 @@ def _parallel_seeds(points: DataFrame, k: int, seed: int) -> list[tuple[None, li
         return None
     vectors = points.select(array_to_vector("_v").alias("features"))
     fitted = KMeans(k=k, initMode="k-means||", seed=seed, maxIter=1).fit(vectors)
-    seeds = [(None, [float(x) for x in c]) for c in fitted.clusterCenters()]
-    return seeds if len(seeds) == k else None
+    seeds = [[float(x) for x in c] for c in fitted.clusterCenters()]
+    if len(seeds) < k:
+        seeds = _vectors_around(points, seeds, k)
+    return [(None, seed) for seed in seeds]
+
+
+def _vectors_around(points: DataFrame, centres: list[list[float]], k: int) -> list[list[float]]:
+    """``k`` distinct vectors of ``points``: the one nearest to each centre, then those furthest from all centres.
+
+    MLlib may draw fewer than ``k`` candidates, mostly when there are few
+    distinct vectors.
+    """
+    vectors = _with_centres(points.select("_group", "_v").distinct(), {ALL: centres})
+    distances = F.transform("_cs", lambda s: F.struct(squared_distance(F.col("_v"), s["c"]).alias("d"), s["centroid_id"].alias("id")))
+    scored = vectors.select("_v", F.array_min(distances).alias("_near"))
+    nearest = scored.groupBy("_near.id").agg(F.min(F.struct("_near.d", "_v")).alias("_first")).collect()
+    chosen = [list(r["_first"]["_v"]) for r in nearest]
+    furthest = scored.orderBy(F.desc("_near.d"), "_v").limit(k).collect()
+    others = [list(r["_v"]) for r in furthest if list(r["_v"]) not in chosen]
+    return chosen + others[: k - len(chosen)]
 
 
 def fit_kmeans_by_group(

@@ -9,11 +9,11 @@ larger side, which stays in one cell; the exact distance then filters the
 candidates. The 3-D grid needs no special case at the poles or across the
 antimeridian.
 
-Dense places put many rows in one cell. Cells holding more than
-``rows_per_task`` rows of the larger side are salted: their rows are spread
-over several salt values by a hash of their key, and the smaller side is
-copied once per salt, so no single task receives a hot cell whole. Only the
-list of hot cells reaches the driver, and its length is bounded.
+Dense places put many rows of both sides in one cell. A cell where more than
+``rows_per_task`` pairs would meet is cut into blocks: each side's rows are
+divided by a hash, and every part of one side meets every part of the other in
+a task of its own. The crowded cells stay in a table and never pass through
+the driver.
 """
 
 from __future__ import annotations
@@ -21,17 +21,14 @@ from __future__ import annotations
 import math
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hinterland.functions.geo import EARTH_RADIUS_M, chord_for_distance, haversine_m, unit_vector
-from hinterland.session import ensure_checkpoint_dir
+from hinterland.session import ensure_checkpoint_dir, materialize
 
-# A cell holding more rows of the larger side than this is split by salting.
-DEFAULT_ROWS_PER_TASK = 200_000
-# At most this many hot cells are salted; the rest are left to adaptive
-# execution's skew-join splitting.
-MAX_HOT_CELLS = 100_000
+# Pairs of one cell, before the exact distance test, that a single task compares.
+DEFAULT_ROWS_PER_TASK = 20_000_000
 # Widening of the cell so that rounding never moves a pair out of reach.
 _CELL_PAD = 1.0 + 1e-9
 
@@ -54,25 +51,32 @@ def _neighbour_cells(vector: list[Column], size: float) -> Column:
     )
 
 
-def _hot_cells(spark: SparkSession, large: DataFrame, rows_per_task: int) -> DataFrame | None:
-    """Cells of ``large`` with more than ``rows_per_task`` rows and their salt counts.
+def _crowded_cells(small_cells: DataFrame, large_cells: DataFrame, rows_per_task: int) -> DataFrame:
+    """Cells where more than ``rows_per_task`` pairs meet, with the parts to cut each side into.
 
-    The per-cell counts are partially aggregated before the shuffle; only
-    cells above the threshold are collected, at most ``MAX_HOT_CELLS``.
+    Both counts are partially aggregated before their shuffle.
     """
-    hot = (
-        large.groupBy(*_CELL)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > rows_per_task)
-        .orderBy(F.desc("_n"))
-        .limit(MAX_HOT_CELLS)
-        .collect()
+    met = (
+        large_cells.groupBy(*_CELL).agg(F.count(F.lit(1)).alias("_n_large"))
+        .join(small_cells.groupBy(*_CELL).agg(F.count(F.lit(1)).alias("_n_small")), list(_CELL))
+        .withColumn("_blocks", F.ceil(F.col("_n_large").cast("double") * F.col("_n_small") / F.lit(float(rows_per_task))))
+        .where("_blocks > 1")
     )
-    if not hot:
-        return None
-    rows = [(r[_CELL[0]], r[_CELL[1]], r[_CELL[2]], int(math.ceil(r["_n"] / rows_per_task))) for r in hot]
-    return spark.createDataFrame(
-        rows, "_cell_x bigint, _cell_y bigint, _cell_z bigint, _salts bigint"
+    # Square blocks copy the fewest rows; a side with few rows stays whole.
+    side = F.lit(math.sqrt(rows_per_task))
+    large_parts = F.least("_blocks", F.ceil(F.col("_n_large") / side)).alias("_large_parts")
+    cut = met.select(*_CELL, "_blocks", large_parts)
+    return cut.select(*_CELL, "_large_parts", F.ceil(F.col("_blocks") / F.col("_large_parts")).alias("_small_parts"))
+
+
+def _in_blocks(rows: DataFrame, crowded: DataFrame, own: str, other: str, key: Column) -> DataFrame:
+    """``rows`` with their own part of the cell, and a copy for each part of the other side."""
+    parts = lambda side: F.coalesce(F.col(f"_{side}_parts"), F.lit(1).cast("bigint"))
+    return (
+        rows.join(crowded, list(_CELL), "left")
+        .withColumn(f"_{own}_part", F.pmod(key, parts(own)))
+        .withColumn(f"_{other}_part", F.explode(F.sequence(F.lit(0).cast("bigint"), parts(other) - 1)))
+        .drop("_large_parts", "_small_parts")
     )
 
 
@@ -90,33 +94,25 @@ def cell_join(
 
     Every pair closer than ``cell_size`` (on each axis) is returned once;
     callers filter by the exact distance. ``large_key`` identifies rows of
-    ``large`` for salting. ``density`` optionally gives a cheaper table and
-    its vector that hold at least every row of ``large``; crowded cells are
-    then counted there, since an upper bound on a cell's rows is enough to
-    decide its salts. Output has the columns of both inputs.
+    ``large`` when crowded cells are divided. ``density`` optionally gives a
+    cheaper table and its vector that hold at least every row of ``large``;
+    its rows are then counted instead, since an upper bound is enough to
+    divide a cell. Output has the columns of both inputs.
     """
-    spark = large.sparkSession
     large_c = large.withColumns(_cells(large_vector, cell_size))
     small_c = small.withColumn("_cells", F.explode(_neighbour_cells(small_vector, cell_size)))
     small_c = small_c.select("*", *[F.col("_cells")[n].alias(n) for n in _CELL]).drop("_cells")
 
     counted = large_c if density is None else density[0].withColumns(_cells(density[1], cell_size))
-    hot = _hot_cells(spark, counted, rows_per_task) if rows_per_task else None
-    if hot is None:
-        joined = small_c.join(large_c, list(_CELL), "inner")
-        return joined.drop(*_CELL)
-
-    # Hot cells: a bounded, collected list, so broadcasting it is safe.
-    hot_b = F.broadcast(hot)
-    large_s = large_c.join(hot_b, list(_CELL), "left").withColumn(
-        "_salt",
-        F.pmod(F.xxhash64(F.col(f"`{large_key}`")), F.coalesce(F.col("_salts"), F.lit(1))),
-    ).drop("_salts")
-    small_s = small_c.join(hot_b, list(_CELL), "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
-    ).drop("_salts")
-    joined = small_s.join(large_s, [*_CELL, "_salt"], "inner")
-    return joined.drop(*_CELL, "_salt")
+    crowded = materialize(_crowded_cells(small_c, counted, rows_per_task), "crowded_cells")
+    if crowded.isEmpty():
+        # Nothing to divide, so neither side needs the extra join.
+        return small_c.join(large_c, list(_CELL), "inner").drop(*_CELL)
+    small_key = F.xxhash64(*[F.col(f"`{c}`") for c in small.columns])
+    small_b = _in_blocks(small_c, crowded, "small", "large", small_key)
+    large_b = _in_blocks(large_c, crowded, "large", "small", F.xxhash64(F.col(f"`{large_key}`")))
+    blocks = [*_CELL, "_small_part", "_large_part"]
+    return small_b.join(large_b, blocks, "inner").drop(*blocks)
 
 
 def within_distance_join(

@@ -1,7 +1,9 @@
 """Area classes obey the laws of k-means, checked with NumPy."""
 
 import numpy as np
+import pytest
 
+from hinterland.operators.kmeans import fit_kmeans
 from hinterland.plans.area_classes import area_variables, classify_census_areas, kmeans_parallel_seeding
 from hinterland.plans.geography import reproject_area_centroids
 from hinterland.sources.workspace import Workspace
@@ -34,6 +36,16 @@ def test_many_classes_are_means_of_their_members(spark, data_dir):
         assert np.abs(points[nearest == i].mean(axis=0) - centres[i]).max() < 1e-9
 
 
+@pytest.mark.parametrize("distinct", [20, 23])
+def test_barely_enough_distinct_vectors_are_fitted(spark, distinct):
+    rows = spark.range(distinct * 30).selectExpr("cast(id as string) as id", f"double(pow(id % {distinct}, 2)) as x", "1.0d as y")
+    model = fit_kmeans(rows, "id", ["x", "y"], k=20, standardize=False, init="parallel", seed=1)
+    points = np.unique(np.array(rows.select("x", "y").collect()), axis=0)
+    assert len(np.unique(_nearest(points, np.array(model.centres)))) == len(model.centres) == 20
+    with pytest.raises(ValueError):
+        fit_kmeans(rows, "id", ["x", "y"], k=distinct + 1, standardize=False, init="parallel", seed=1)
+
+
 def test_reprojected_centroids_are_written(spark, data_dir):
     ws = Workspace.fresh(spark, "centroids")
     returned = reproject_area_centroids(spark, str(data_dir / "sf0.001"), ws)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hinterland.functions.geo import make_point
 from hinterland.operators.catchment import site_points
 from hinterland.operators.quality import expand_counted_groups
-from hinterland.operators.spatial import nearest_neighbour, within_distance_join
+from hinterland.operators.spatial import _crowded_cells, nearest_neighbour, within_distance_join
 from hinterland.plans.common import Inputs
 from hinterland.sources.tables import csv_export, csv_load, csv_read_back, normalize_headers
 from hinterland.sources.workspace import Workspace
@@ -30,6 +30,21 @@ def test_salted_hot_cells_give_the_same_pairs(spark, data_dir):
     assert _pairs(inputs, 3) == _pairs(inputs, 10**9)
 
 
+def test_a_crowded_cell_is_divided_on_both_sides(spark):
+    # Every site is within reach of every area, and all lie in a few cells.
+    point = make_point(F.col("id") / 1e6, F.lit(50.0) + F.col("id") / 1e6)
+    sites = spark.range(300).select(F.col("id").alias("s"), point.alias("p"))
+    areas = spark.range(400).select(F.col("id").alias("a"), point.alias("q"))
+    pairs = within_distance_join(sites, areas, 10_000.0, "p", "q", "a", rows_per_task=2_500)
+    assert pairs.select("s", "a").distinct().count() == pairs.count() == 300 * 400
+    cells = lambda df: df.select(*[F.lit(0).cast("bigint").alias(f"_cell_{axis}") for axis in "xyz"])
+    cut = _crowded_cells(cells(sites), cells(areas), 2_500).first()
+    assert (300 / cut["_small_parts"]) * (400 / cut["_large_parts"]) <= 2_500
+    # One site and many areas: only the areas are divided.
+    cut = _crowded_cells(cells(sites.limit(1)), cells(areas), 100).first()
+    assert (cut["_small_parts"], cut["_large_parts"]) == (1, 4)
+
+
 def _haversine(lat1, lon1, lat2, lon2):
     p1, p2 = np.radians(lat1), np.radians(lat2)
     h = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(np.radians(lon2 - lon1) / 2) ** 2

@@ -54,14 +54,14 @@ def _neighbour_cells(vector: list[Column], size: float) -> Column:
 def _crowded_cells(small_cells: DataFrame, large_cells: DataFrame, rows_per_task: int) -> DataFrame:
     """Cells where more than ``rows_per_task`` pairs meet, with the parts to cut each side into.
 
-    Both counts are partially aggregated before their shuffle.
+    Both sides are counted in one aggregate. A join of two counts would have
+    the optimizer push null checks on the cells down into the points'
+    reprojection, whose formula it then copies many times over.
     """
-    met = (
-        large_cells.groupBy(*_CELL).agg(F.count(F.lit(1)).alias("_n_large"))
-        .join(small_cells.groupBy(*_CELL).agg(F.count(F.lit(1)).alias("_n_small")), list(_CELL))
-        .withColumn("_blocks", F.ceil(F.col("_n_large").cast("double") * F.col("_n_small") / F.lit(float(rows_per_task))))
-        .where("_blocks > 1")
-    )
+    counted = lambda rows, large: rows.select(*_CELL, F.lit(large).alias("_n_large"), F.lit(1 - large).alias("_n_small"))
+    cells = counted(large_cells, 1).union(counted(small_cells, 0)).groupBy(*_CELL)
+    blocks = F.ceil(F.col("_n_large").cast("double") * F.col("_n_small") / F.lit(float(rows_per_task)))
+    met = cells.agg(F.sum("_n_large").alias("_n_large"), F.sum("_n_small").alias("_n_small")).withColumn("_blocks", blocks).where("_blocks > 1")
     # Square blocks copy the fewest rows; a side with few rows stays whole.
     side = F.lit(math.sqrt(rows_per_task))
     large_parts = F.least("_blocks", F.ceil(F.col("_n_large") / side)).alias("_large_parts")

@@ -31,9 +31,11 @@ from hinterland.session import materialize
 
 WINDOW = 13
 GRAM = 5
-# 64-bit words of the two bit sets. Each executor keeps a copy of them on disk.
-GRAM_SIEVE = 1 << 20
-WINDOW_SIEVE = 1 << 21
+# Least and most 64-bit words of a bit set. Each Python worker holds a copy.
+SIEVE_WORDS = (1 << 20, 1 << 25)
+# Bytes of text for each word of the two bit sets.
+TEXT_PER_GRAM_WORD = 1024
+TEXT_PER_WINDOW_WORD = 512
 PASSAGES_AT_ONCE = 1000
 
 _FACTOR = 0x9E3779B97F4A7C15
@@ -132,6 +134,12 @@ def _fingerprints(choose: Callable[[np.ndarray, np.ndarray], np.ndarray]):
     return read
 
 
+def _sieve_words(text_bytes: int, text_per_word: int) -> int:
+    """Words of a bit set that grows with the text, so that as few other fingerprints pass in a large corpus as in a small one."""
+    least, most = SIEVE_WORDS
+    return min(max(text_bytes // text_per_word, least), most)
+
+
 def _repeated(rows: DataFrame, expected: int, size: int, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """A bit set, ``size`` words long, of the chosen fingerprints that occur more than once."""
     found = repeated_fingerprints(rows, expected, _fingerprints(choose))
@@ -278,8 +286,8 @@ def remove_repeated_phrases(docs: DataFrame, id_column: str = "doc_id", text_col
     kind = rows.schema["id"].dataType.simpleString()
     total = rows.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
 
-    grams = _repeated(rows, total // 30, GRAM_SIEVE, lambda least, own: least[_run_starts(least)])
-    windows = _repeated(rows, total // 20, WINDOW_SIEVE, lambda least, own: own[_has(grams, least)])
+    grams = _repeated(rows, total // 30, _sieve_words(total, TEXT_PER_GRAM_WORD), lambda least, own: least[_run_starts(least)])
+    windows = _repeated(rows, total // 20, _sieve_words(total, TEXT_PER_WINDOW_WORD), lambda least, own: own[_has(grams, least)])
     passages = materialize(
         rows.mapInArrow(_passages(grams, windows), f"id {kind}, tag long, start long, end long, passage binary")
         .withColumn("name", F.struct(F.xxhash64("passage"), F.xxhash64(F.lit(1), "passage"))),

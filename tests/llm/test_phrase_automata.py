@@ -3,6 +3,7 @@
 import random
 import re
 
+from hinterland.llm import phrase_automata
 from hinterland.llm.phrase_automata import WINDOW, remove_repeated_phrases
 
 SCHEMA = "doc_id long, text string, n_words string, gram string"
@@ -60,3 +61,22 @@ def test_long_text_and_empty_table(spark):
     long = " ".join(draw.choices(WORDS, k=300_000))
     check(spark, [(2, long, "", ""), (1, long[1_000_000:1_100_000], "", "")])
     assert remove_repeated_phrases(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_few_unique_windows_pass_in_a_large_text(spark, monkeypatch):
+    """Small bit sets stand for a corpus that is large for them."""
+    monkeypatch.setattr(phrase_automata, "SIEVE_WORDS", (16, 1 << 25))
+    draw, found = random.Random(7), []
+    texts = [" ".join(f"w{draw.randrange(10**9)}" for _ in range(2000)) for _ in range(20)]
+    texts += [" ".join(texts[i].split()[:1000]) for i in range(20)]
+
+    def keep(df, label, **options):
+        stored = materialize(df, label, **options)
+        if label == "recurring_passages":
+            found.append(stored.selectExpr("sum(end - start)").first()[0])
+        return stored
+
+    materialize = phrase_automata.materialize
+    monkeypatch.setattr(phrase_automata, "materialize", keep)
+    check(spark, [(i, t, "", "") for i, t in enumerate(texts)])
+    assert 40_000 <= found[0] < 50_000

@@ -18,10 +18,11 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ from hinterland.session import materialize
 
 # Most groups fitted at once by the grouped fit; their centres travel with each round.
 MAX_GROUPS = 100_000
+# Most points that are compared with the centres at once.
+POINTS_PER_BLOCK = 4096
 
 ALL = "__all__"
 
@@ -119,6 +122,22 @@ def ranked_distances(v: Column, centres: Column) -> Column:
     return F.array_sort(d)
 
 
+def _nearest_id(centres: Sequence[Sequence[float]]):
+    """Function from a vector column to the id of the nearest centre, 1..k; NULL for a NULL vector."""
+    array = np.array(centres, float)
+
+    @F.arrow_udf("bigint")
+    def nearest(v: pa.Array) -> pa.Array:
+        known = v.drop_null()
+        ids = np.zeros(len(v), np.int64)
+        missing = v.is_null().to_numpy(zero_copy_only=False)
+        if len(known):
+            ids[~missing] = _nearest(known.flatten().to_numpy().reshape(len(known), -1).T, array)[0] + 1
+        return pa.array(ids, mask=missing)
+
+    return nearest
+
+
 # Models ------------------------------------------------------------------------
 
 
@@ -161,12 +180,10 @@ class KMeansModel:
 
     def predict(self, df: DataFrame, out: str = "CENTROID_ID", distances_col: str | None = None) -> DataFrame:
         """Add the nearest centre's id (ties to the lower id); NULL for a row with a NULL feature."""
-        v = self.vector()
-        ranked = self.distances(v)
-        result = df.withColumn("_km_ranked", ranked).withColumn(out, F.col("_km_ranked")[0]["centroid_id"])
-        if distances_col:
-            result = result.withColumn(distances_col, F.col("_km_ranked"))
-        return result.drop("_km_ranked")
+        if not distances_col:
+            return df.withColumn(out, _nearest_id(self.centres)(self.vector()))
+        result = df.withColumn(distances_col, self.distances())
+        return result.withColumn(out, F.col(f"`{distances_col}`")[0]["centroid_id"])
 
     # Persistence -----------------------------------------------------------------
 
@@ -230,47 +247,6 @@ def _uniform(seed: int, round_no: int) -> Column:
     return (h + F.lit(0.5)) / F.lit(float(2**32))
 
 
-def _group_key(g):
-    return ("\x00null" if g is None else g)
-
-
-def _centres_frame(spark: SparkSession, centres: dict) -> DataFrame:
-    """Small table ``(_group, _cs)`` of the current centres of each group."""
-    rows = [
-        (g, [(i + 1, [float(x) for x in c]) for i, c in enumerate(cs)])
-        for g, cs in centres.items()
-        if cs
-    ]
-    if len(rows) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups")
-    return spark.createDataFrame(rows, "_group string, _cs array<struct<centroid_id:bigint, c:array<double>>>")
-
-
-# Up to this many groups, the centres travel inside the plan as literals;
-# beyond it they go in a small broadcast table, which plans and runs faster
-# than a long chain of literal branches.
-MAX_LITERAL_GROUPS = 1
-
-
-def _with_centres(points: DataFrame, centres: dict) -> DataFrame:
-    """Points with their group's current centres in column ``_cs``.
-
-    A single fit carries its centres as literals, so a round is one
-    projection and aggregate. Several fits at once take theirs from a small
-    collected table that is broadcast (its size is known: groups times k
-    centres, at most ``MAX_GROUPS`` groups).
-    """
-    live = {g: cs for g, cs in centres.items() if cs}
-    if len(live) <= MAX_LITERAL_GROUPS:
-        if not live:
-            return points.where(F.lit(False)).withColumn("_cs", literal_centres([[0.0]]))
-        ((g, cs),) = live.items()
-        cond = F.col("_group").isNull() if g is None else (F.col("_group") == F.lit(g))
-        return points.where(cond).withColumn("_cs", literal_centres(cs))
-    frame = _centres_frame(points.sparkSession, live)
-    return points.join(F.broadcast(frame), points["_group"].eqNullSafe(frame["_group"]), "inner").drop(frame["_group"])
-
-
 def _per_group(values: dict, column: str = "_group") -> Column:
     """A CASE expression giving each group's value (for a handful of groups)."""
     expr = None
@@ -280,6 +256,59 @@ def _per_group(values: dict, column: str = "_group") -> Column:
     return expr
 
 
+def _vectors_by_group(batch: pa.RecordBatch) -> Iterator[tuple[str | None, np.ndarray, np.ndarray]]:
+    """For each group in a batch of points: its name, its rows' positions, and its vectors with a row per coordinate."""
+    if not batch.num_rows:
+        return
+    vectors = batch.column("_v").flatten().to_numpy().reshape(batch.num_rows, -1)
+    codes = batch.column("_group").dictionary_encode().indices.fill_null(-1).to_numpy()
+    order = np.argsort(codes, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(codes[order])) + 1):
+        yield batch.column("_group")[int(rows[0])].as_py(), rows, np.ascontiguousarray(vectors[rows].T)
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of each point's nearest centre (ties to the lower one) and its squared distance."""
+    best, least = np.zeros(vectors.shape[1], np.int64), np.full(vectors.shape[1], np.inf)
+    for i, centre in enumerate(centres):
+        distance = np.zeros(vectors.shape[1])
+        for x, c in zip(vectors, centre):
+            apart = x - c
+            apart *= apart
+            distance += apart
+        best[distance < least] = i
+        np.minimum(least, distance, out=least)
+    return best, least
+
+
+def _with_squared_distance(points: DataFrame, centres: dict) -> DataFrame:
+    """Points of the groups in ``centres`` with ``_d2``, the squared distance to the nearest centre of their group."""
+    arrays = {g: np.array(cs, float) for g, cs in centres.items()}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group, rows, vectors in _vectors_by_group(batch):
+                if group in arrays:
+                    own = batch.take(pa.array(rows))
+                    yield pa.RecordBatch.from_arrays([*own.columns, pa.array(_nearest(vectors, arrays[group])[1])], ["_id", "_group", "_v", "_d2"])
+
+    return points.select("_id", "_group", "_v").mapInArrow(run, "_id string, _group string, _v array<double>, _d2 double")
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join points of one group to blocks: their vectors and hashes as bytes, one coordinate after the other."""
+    for batch in batches:
+        hashes = batch.column("_hash").to_numpy()
+        for group, rows, vectors in _vectors_by_group(batch):
+            starts = range(0, len(rows), POINTS_PER_BLOCK)
+            columns = [
+                pa.array([group] * len(starts), pa.string()),
+                pa.array([vectors[:, at : at + POINTS_PER_BLOCK].tobytes() for at in starts], pa.binary()),
+                pa.array([hashes[rows[at : at + POINTS_PER_BLOCK]].tobytes() for at in starts], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["_group", "_vectors", "_hashes"])
+
+
 def seed_centres(
     points: DataFrame,
     k: int | dict,
@@ -332,9 +361,7 @@ def seed_centres(
         active = {g: [c for _, c in cs] for g, cs in chosen.items() if cs is not None and len(cs) < ks[g]}
         if not active:
             break
-        joined = _with_centres(points, active)
-        d2 = F.array_min(F.transform(F.col("_cs"), lambda s: squared_distance(F.col("_v"), s["c"])))
-        scored = joined.withColumn("_d2", d2).where(F.col("_d2") > 0)
+        scored = _with_squared_distance(points, active).where(F.col("_d2") > 0)
         key = -F.log(_uniform(seed, round_no)) / F.col("_d2")
         picks = {
             r["_group"]: r["_m"]
@@ -348,6 +375,33 @@ def seed_centres(
     return chosen
 
 
+def _cluster_sums(centres: dict):
+    """Per task, group and cluster: members, their hashes combined, and the sum of their vectors."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict = {}
+        for batch in batches:
+            for group, block, hashes in zip(*[batch.column(c).to_pylist() for c in ("_group", "_vectors", "_hashes")]):
+                own, hashed = centres[group], np.frombuffer(hashes, np.int64)
+                vectors = np.frombuffer(block, np.float64).reshape(own.shape[1], -1)
+                nearest, _ = _nearest(vectors, own)
+                counts = np.bincount(nearest, minlength=len(own))
+                sums = np.stack([np.bincount(nearest, x, len(own)) for x in vectors], axis=1)
+                members = np.zeros(len(own), np.int64)
+                np.bitwise_xor.at(members, nearest, hashed)
+                before = found.get(group, (0, 0, 0))
+                found[group] = before[0] + counts, before[1] ^ members, before[2] + sums
+        rows = [
+            {"_group": group, "_cid": i + 1, "_n": int(counts[i]), "_members": int(members[i]), "_sums": sums[i].tolist()}
+            for group, (counts, members, sums) in found.items()
+            for i in np.flatnonzero(counts).tolist()
+        ]
+        kinds = [("_group", pa.string()), ("_cid", pa.int64()), ("_n", pa.int64()), ("_members", pa.int64()), ("_sums", pa.list_(pa.float64()))]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
+
+    return run
+
+
 def lloyd(points: DataFrame, centres: dict, max_iter: int | None = None) -> tuple[dict, int]:
     """Lloyd rounds from ``{group: [vector, ...]}``; returns final centres and rounds run.
 
@@ -355,32 +409,42 @@ def lloyd(points: DataFrame, centres: dict, max_iter: int | None = None) -> tupl
     and averages per group and cluster in one aggregate. An empty cluster
     keeps its centre. A group is finished, and leaves the rounds, when its
     clusters have the same members as in an earlier round. Reaching
-    ``max_iter`` before that is an error.
+    ``max_iter`` before that is an error. The points are packed to blocks
+    once, since many rounds read them.
     """
-    current = {g: [list(c) for c in cs] for g, cs in centres.items() if cs}
+    current = {g: np.array(cs, float) for g, cs in centres.items() if cs}
     live, seen, rounds = set(current), {g: set() for g in current}, 0
-    while live:
-        if rounds == max_iter:
-            raise RuntimeError(f"k-means has not converged after {max_iter} rounds")
-        rounds += 1
-        joined = _with_centres(points, {g: current[g] for g in live})
-        best = F.array_min(
-            F.transform(F.col("_cs"), lambda s: F.struct(squared_distance(F.col("_v"), s["c"]).alias("d"), s["centroid_id"].alias("id")))
-        )["id"]
-        dim = len(next(iter(current.values()))[0])
-        sums = joined.withColumn("_cid", best).groupBy("_group", "_cid").agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.bit_xor(F.xxhash64("_id")).alias("_members"),
-            *[F.avg(F.col("_v")[j]).alias(f"_m{j}") for j in range(dim)],
-        ).collect()
-        members: dict = {g: set() for g in live}
-        for r in sums:
-            current[r["_group"]][r["_cid"] - 1] = [r[f"_m{j}"] for j in range(dim)]
-            members[r["_group"]].add((r["_cid"], r["_n"], r["_members"]))
-        live = {g for g in live if frozenset(members[g]) not in seen[g]}
-        for g in live:
-            seen[g].add(frozenset(members[g]))
-    return current, rounds
+    if not live:
+        return {}, 0
+    tasks = min(points.sparkSession.sparkContext.defaultParallelism, points.count() // POINTS_PER_BLOCK + 1)
+    hashed = points.select("_group", "_v", F.xxhash64("_id").alias("_hash"))
+    blocks = hashed.mapInArrow(_pack, "_group string, _vectors binary, _hashes binary").repartition(tasks).persist()
+    dim = len(next(iter(current.values()))[0])
+    try:
+        while live:
+            if rounds == max_iter:
+                raise RuntimeError(f"k-means has not converged after {max_iter} rounds")
+            rounds += 1
+            named = [g for g in live if g is not None]
+            chosen = F.col("_group").isin(named) | F.col("_group").isNull() if None in live else F.col("_group").isin(named)
+            parts = blocks.where(chosen).mapInArrow(
+                _cluster_sums({g: current[g] for g in live}), "_group string, _cid long, _n long, _members long, _sums array<double>"
+            )
+            # A row for each task and cluster, as few as the centres that each round sends out.
+            merged: dict = {}
+            for r in parts.collect():
+                n, hashes, sums = merged.get((r["_group"], r["_cid"]), (0, 0, np.zeros(dim)))
+                merged[r["_group"], r["_cid"]] = n + r["_n"], hashes ^ r["_members"], sums + r["_sums"]
+            members: dict = {g: set() for g in live}
+            for (group, cid), (n, hashes, sums) in merged.items():
+                current[group][cid - 1] = sums / n
+                members[group].add((cid, n, hashes))
+            live = {g for g in live if frozenset(members[g]) not in seen[g]}
+            for g in live:
+                seen[g].add(frozenset(members[g]))
+    finally:
+        blocks.unpersist()
+    return {g: cs.tolist() for g, cs in current.items()}, rounds
 
 
 def fit_kmeans(
@@ -434,7 +498,7 @@ def _vectors_around(points: DataFrame, centres: list[list[float]], k: int) -> li
     MLlib may draw fewer than ``k`` candidates, mostly when there are few
     distinct vectors.
     """
-    vectors = _with_centres(points.select("_group", "_v").distinct(), {ALL: centres})
+    vectors = points.select("_v").distinct().withColumn("_cs", literal_centres(centres))
     distances = F.transform("_cs", lambda s: F.struct(squared_distance(F.col("_v"), s["c"]).alias("d"), s["centroid_id"].alias("id")))
     scored = vectors.select("_v", F.array_min(distances).alias("_near"))
     nearest = scored.groupBy("_near.id").agg(F.min(F.struct("_near.d", "_v")).alias("_first")).collect()
@@ -509,20 +573,8 @@ def fit_kmeans_by_group(
 
 def assignment_stats(model: KMeansModel, df: DataFrame) -> dict[int, tuple[int, float, float]]:
     """Per cluster: members, mean distance to the centre, summed squared distance."""
-    v = model.vector()
-    ranked = model.distances(v)
-    rows = (
-        df.select(ranked[0].alias("_best"))
-        .where(F.col("_best").isNotNull())
-        .groupBy(F.col("_best")["centroid_id"].alias("cid"))
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg(F.col("_best")["distance"]).alias("s"),
-            F.sum(F.col("_best")["distance"] * F.col("_best")["distance"]).alias("sse"),
-        )
-        .collect()
-    )
-    return {r["cid"]: (r["n"], r["s"], r["sse"]) for r in rows}
+    points = complete_rows(df, model.features).select(F.lit(ALL).alias("_group"), F.array(*model.standardizer.columns()).alias("_v"))
+    return grouped_assignment_stats(points, {ALL: model.centres}).get(ALL, {})
 
 
 def davies_bouldin_from_stats(model: KMeansModel, stats: dict) -> float | None:
@@ -555,20 +607,21 @@ def davies_bouldin(model: KMeansModel, df: DataFrame) -> tuple[int, float | None
 
 def grouped_assignment_stats(points: DataFrame, centres: dict) -> dict:
     """Per group and cluster: members, mean distance, summed squared distance (one aggregate)."""
-    joined = _with_centres(points, centres)
-    best = F.array_min(
-        F.transform(F.col("_cs"), lambda s: F.struct(squared_distance(F.col("_v"), s["c"]).alias("d"), s["centroid_id"].alias("id")))
-    )
-    rows = (
-        joined.select("_group", best.alias("_b"))
-        .groupBy("_group", F.col("_b")["id"].alias("cid"))
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg(F.sqrt(F.col("_b")["d"])).alias("s"),
-            F.sum(F.col("_b")["d"]).alias("sse"),
-        )
-        .collect()
-    )
+    arrays = {g: np.array(cs, float) for g, cs in centres.items()}
+    kinds = [("_group", pa.string()), ("cid", pa.int64()), ("n", pa.int64()), ("s", pa.float64()), ("sse", pa.float64())]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for group, _, vectors in _vectors_by_group(batch):
+                if group in arrays:
+                    nearest, squared = _nearest(vectors, arrays[group])
+                    figures = np.bincount(nearest), np.bincount(nearest, np.sqrt(squared)), np.bincount(nearest, squared)
+                    rows += [(group, i + 1, *(f[i] for f in figures)) for i in np.flatnonzero(figures[0]).tolist()]
+            yield pa.RecordBatch.from_pylist([dict(zip([name for name, _ in kinds], row)) for row in rows], pa.schema(kinds))
+
+    parts = points.select("_group", "_v").mapInArrow(run, "_group string, cid long, n long, s double, sse double")
+    rows = parts.groupBy("_group", "cid").agg(F.sum("n").alias("n"), (F.sum("s") / F.sum("n")).alias("s"), F.sum("sse").alias("sse")).collect()
     out: dict = {}
     for r in rows:
         out.setdefault(r["_group"], {})[r["cid"]] = (r["n"], r["s"], r["sse"])

@@ -7,6 +7,20 @@ from pyspark.sql import functions as F
 
 # Rows of one group generated by one task when a counted group is expanded.
 EXPAND_CHUNK = 100_000
+# Rows that one task groups when copies are brought together.
+ROWS_PER_TASK = 500_000
+# Up to this many partitions, Spark writes a shuffle without holding its rows in memory.
+MAX_PARTITIONS = 200
+
+
+def gather_copies(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` with equal values of ``columns`` in one task, and few enough rows there to group them in memory.
+
+    Parquet files of repeated text are small for their rows. Tasks of equal
+    bytes would each group many millions of rows before the first shuffle.
+    """
+    least = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(min(max(df.count() // ROWS_PER_TASK + 1, least), MAX_PARTITIONS), *columns)
 
 
 def expand_counted_groups(groups: DataFrame, count_col: str, index_col: str, chunk: int = EXPAND_CHUNK) -> DataFrame:

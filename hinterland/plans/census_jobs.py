@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hinterland import census
-from hinterland.operators.quality import expand_counted_groups
+from hinterland.operators.quality import expand_counted_groups, gather_copies
 from hinterland.operators.reshape import pivot_counts
 from hinterland.operators.update import add_columns, align_schema, update_all_from, update_from
 from hinterland.plans import areas as area_plans
@@ -214,12 +214,12 @@ def quarantine_census_rows(spark: SparkSession, base_dir: str, workspace: Worksp
 
     Checks in order: NULL observation, negative observation, unknown topic,
     repeat of an identical row (all copies but one). Identical rows are
-    counted map-side and expanded again in bounded chunks, so a group of
-    copies never lands whole in one task. Writes the clean and the
+    counted and expanded again in bounded chunks, so a group of copies is
+    never held or written whole by one task. Writes the clean and the
     quarantined rows as two tables.
     """
     ws = workspace_for(spark, workspace, "quarantine")
-    counts = Inputs(spark, base_dir).area_counts
+    counts = gather_copies(Inputs(spark, base_dir).area_counts, *COUNT_COLUMNS)
     groups = counts.groupBy(*COUNT_COLUMNS).agg(F.count(F.lit(1)).alias("_k"))
     reason = (
         F.when(F.col("observation").isNull(), F.lit("null_observation"))

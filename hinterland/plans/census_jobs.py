@@ -239,10 +239,10 @@ def quarantine_census_rows(spark: SparkSession, base_dir: str, workspace: Worksp
 
 
 def dedupe_census_counts(spark: SparkSession, base_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Write the long census table with exact repeated rows removed (copies dropped map-side)."""
+    """Write the long census table with exact repeated rows removed."""
     ws = workspace_for(spark, workspace, "dedupe")
     counts = Inputs(spark, base_dir).area_counts.select(*COUNT_COLUMNS)
-    return ws.save(counts.distinct(), "area_counts_dedup", mode="replace")
+    return ws.save(gather_copies(counts, *COUNT_COLUMNS).distinct(), "area_counts_dedup", mode="replace")
 
 
 def census_category_totals(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -261,13 +261,22 @@ def census_category_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def census_topic_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic: areas with rows, rows, distinct codes, NULL observations and repeated rows."""
     counts = Inputs(spark, base_dir).area_counts
-    groups = counts.groupBy(*COUNT_COLUMNS).agg(F.count(F.lit(1)).alias("_k"))
-    return groups.groupBy("topic").agg(
-        F.countDistinct("output_areas").alias("n_areas"),
-        F.sum("_k").alias("n_rows"),
-        F.countDistinct("category_code").alias("n_codes"),
-        F.sum(F.when(F.col("observation").isNull(), F.col("_k")).otherwise(0)).alias("n_null_observation"),
-        F.sum(F.col("_k") - 1).alias("n_repeated_rows"),
+    # With each area in one task, its copies and its topics are counted there.
+    groups = gather_copies(counts, "output_areas").groupBy(*COUNT_COLUMNS).agg(F.count(F.lit(1)).alias("_k"))
+    areas = groups.groupBy("topic", "output_areas").agg(
+        F.sum("_k").alias("_rows"),
+        F.sum(F.when(F.col("observation").isNull(), F.col("_k")).otherwise(0)).alias("_null"),
+        F.sum(F.col("_k") - 1).alias("_repeated"),
+    )
+    topics = areas.groupBy("topic").agg(
+        F.count("output_areas").alias("n_areas"),
+        F.sum("_rows").alias("n_rows"),
+        F.sum("_null").alias("n_null_observation"),
+        F.sum("_repeated").alias("n_repeated_rows"),
+    )
+    codes = counts.groupBy(F.col("topic").alias("_topic")).agg(F.countDistinct("category_code").alias("n_codes"))
+    return topics.join(codes, F.col("topic").eqNullSafe(F.col("_topic"))).select(
+        "topic", "n_areas", "n_rows", "n_codes", "n_null_observation", "n_repeated_rows"
     )
 
 

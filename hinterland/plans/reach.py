@@ -131,8 +131,13 @@ def catchment_class_mix(spark: SparkSession, base_dir: str, workspace: Workspace
         classify_census_areas(spark, base_dir, ws)
     classes = ws.table("area_classes").select(census.AREA_KEY, "area_class")
     inputs = Inputs(spark, base_dir)
-    pairs = inputs.pairs().select(F.col("_site").alias("store_id"), census.AREA_KEY, pop_expr().alias("residents"))
-    counts = pairs.join(classes, census.AREA_KEY, "left").groupBy("store_id", "area_class")
+    # Areas get their class before they are paired: there are far more pairs than areas.
+    areas = materialize(
+        inputs.areas.select(census.AREA_KEY, census.CENTROID, pop_expr().alias("residents")).join(classes, census.AREA_KEY, "left"),
+        "classed_areas",
+    )
+    pairs = catchment_pairs(inputs.shops, _spread(areas)).withColumnRenamed("_site", "store_id")
+    counts = pairs.groupBy("store_id", "area_class")
     mix = materialize(counts.agg(F.count(F.lit(1)).alias("n_areas"), F.sum("residents").alias("population")), "class_mix")
     totals = mix.groupBy("store_id").agg(F.sum("population").alias("total"))
     return mix.join(totals, "store_id").select(

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from hinterland import census
 from hinterland.functions.geo import haversine_m
-from hinterland.operators.catchment import catchment_pairs, ratio
-from hinterland.operators.spatial import within_distance_join
+from hinterland.operators.catchment import catchment_pairs, ratio, site_points
+from hinterland.operators.coverage import best_place, neighbouring_tiles, with_owners_in_reach, with_position
 from hinterland.plans.area_classes import classify_census_areas
 from hinterland.plans.common import Inputs, pop_expr, workspace_for
 from hinterland.session import materialize
@@ -29,10 +29,10 @@ def located_areas(inputs: Inputs) -> DataFrame:
     return materialize(_spread(areas.where(F.col(census.CENTROID).isNotNull())), "located_areas")
 
 
-def _residents_around(places: DataFrame, areas: DataFrame) -> DataFrame:
-    """Per place (``place``, ``point``), the residents of the areas within reach, if there is any."""
-    pairs = within_distance_join(places.select("place", "point"), areas, RADIUS, "point", census.CENTROID, census.AREA_KEY)
-    return pairs.groupBy("place").agg(F.sum("residents").alias("around"))
+def _positions(areas: DataFrame) -> DataFrame:
+    """``areas`` as places: ``place``, ``authority``, ``residents``, ``point`` and its position."""
+    columns = {"place": census.AREA_KEY, "authority": census.AUTHORITY, "residents": "residents", "point": census.CENTROID}
+    return with_position(areas.select(*[F.col(old).alias(new) for new, old in columns.items()]))
 
 
 def plan_sites(areas: DataFrame, sites: DataFrame, n: int = 10) -> list[tuple]:
@@ -40,32 +40,27 @@ def plan_sites(areas: DataFrame, sites: DataFrame, n: int = 10) -> list[tuple]:
 
     ``areas`` is as from :func:`located_areas`, ``sites`` has coordinates. Rows:
     step, area, authority, areas and residents newly reached, residents reached
-    in all. The residents around every candidate are counted once. A choice
-    then takes its residents off the candidates near it; the others keep their
-    figures.
+    in all. Each choice compares tiles of areas first, and single areas only
+    where the best place can be.
     """
-    reached = catchment_pairs(sites, areas).select(census.AREA_KEY).distinct()
-    open_areas = materialize(_spread(areas.join(reached, census.AREA_KEY, "left_anti")), "open_areas")
-    places = areas.select(F.col(census.AREA_KEY).alias("place"), F.col(census.AUTHORITY).alias("authority"), F.col(census.CENTROID).alias("point"))
-    gains = materialize(places.join(_residents_around(places, open_areas), "place").withColumnRenamed("around", "gain"), "gains")
-    everyone, still_open = (frame.agg(F.sum("residents")).first()[0] or 0 for frame in (areas, open_areas))
+    places = materialize(_positions(areas), "places")
+    owned = site_points(sites).select(F.lit("").alias("owner"), F.col("_site_point").alias("site_point"))
+    reached = with_owners_in_reach(places, owned, RADIUS).select("place").distinct()
+    unreached = materialize(places.join(reached, "place", "left_anti"), "unreached")
+    everyone, still_open = (frame.agg(F.sum("residents")).first()[0] or 0 for frame in (places, unreached))
+    neighbours = neighbouring_tiles(places, RADIUS)
     total, rows = everyone - still_open, []
     for step in range(1, n + 1):
-        best = gains.orderBy(F.desc("gain"), "place").first()
-        if best is None or best.gain <= 0:
+        found = best_place(places, unreached, neighbours, RADIUS)
+        if found is None or found.gain <= 0:
             break
-        chosen = F.struct(F.lit(best.point.lon).alias("lon"), F.lit(best.point.lat).alias("lat"))
-        near = haversine_m(chosen, F.col(census.CENTROID)) <= RADIUS
-        new = open_areas.where(near)
-        count, residents = new.agg(F.count(F.lit(1)), F.sum("residents")).first()
+        point = found.best.point
+        chosen = F.struct(F.lit(point.lon).alias("lon"), F.lit(point.lat).alias("lat"))
+        near = haversine_m(chosen, F.col("point")) <= RADIUS
+        count, residents = unreached.where(near).agg(F.count(F.lit(1)), F.sum("residents")).first()
         total += residents
-        rows.append((step, best.place, best.authority, count, residents, total))
-        # Only candidates within twice the radius share areas with the choice.
-        close = gains.where(haversine_m(chosen, F.col("point")) <= 2 * RADIUS + 1)
-        lost = _residents_around(close, new)
-        left = F.col("gain") - F.coalesce("around", F.lit(0))
-        gains = materialize(gains.join(lost, "place", "left").select("place", "authority", "point", left.alias("gain")), "gains")
-        open_areas = open_areas.where(~near)
+        rows.append((step, found.best.place, found.best.authority, count, residents, total))
+        unreached = unreached.where(~near)
     return rows
 
 

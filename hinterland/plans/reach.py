@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hinterland import census
-from hinterland.functions.geo import haversine_m
+from hinterland.functions.geo import haversine_m, make_point
 from hinterland.operators.catchment import catchment_pairs, ratio, site_points
 from hinterland.operators.coverage import best_place, neighbouring_tiles, with_owners_in_reach, with_position
 from hinterland.plans.area_classes import classify_census_areas
@@ -76,14 +76,14 @@ def compare_reach(sites: DataFrame, areas: DataFrame) -> DataFrame:
     """Areas and residents that every two collections of ``sites`` reach, together or alone.
 
     Areas are first counted by the set of collections that reach them, so that
-    pairs are formed from few distinct sets and not from areas.
+    pairs are formed from few distinct sets and not from areas. A site that
+    reaches a whole tile of areas is not paired with each of them.
     """
     placed = sites.where("latitude is not null and longitude is not null")
-    owners = placed.select(F.col("site_id").alias("_site"), "collection")
-    reached = catchment_pairs(placed, areas, site_key="site_id").join(owners, "_site")
-    reached = reached.groupBy(census.AREA_KEY).agg(F.first("residents").alias("residents"), F.collect_set("collection").alias("names"))
+    owned = placed.select(F.col("collection").alias("owner"), make_point("longitude", "latitude").alias("site_point"))
+    reached = with_owners_in_reach(_positions(areas), owned, RADIUS)
     sets = materialize(
-        reached.groupBy(F.sort_array("names").alias("names")).agg(F.count(F.lit(1)).alias("areas"), F.sum("residents").alias("residents")),
+        reached.groupBy(F.col("owners").alias("names")).agg(F.count(F.lit(1)).alias("areas"), F.sum("residents").alias("residents")),
         "collection_sets",
     )
     alone = sets.select(F.explode("names").alias("name"), "residents").groupBy("name").agg(F.sum("residents").alias("residents"))

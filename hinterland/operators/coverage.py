@@ -11,6 +11,10 @@ the centre of the sphere, see :func:`with_position`.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -23,6 +27,12 @@ AXES = "xyz"
 LARGEST_TILE_M = 2048
 SMALLEST_TILE_M = 8
 SITE_TILE_M = 512
+# Areas are compared with the sites around them by tiles of this side, so many at most in one step.
+SHARED_TILE_M = 4096
+AREAS_PER_STEP = 16_384
+# Sites and areas of one matrix product.
+_SITES_AT_ONCE = 128
+_AREAS_AT_ONCE = 4096
 # Below this many pairs, points are compared and tiles are not divided further.
 PAIRS_TO_COMPARE = 20_000_000
 # Bounds by boxes leave this much to the exact distance, far more than rounding.
@@ -93,6 +103,68 @@ def with_owners_in_reach(areas: DataFrame, sites: DataFrame, radius_m: float) ->
     return found.where(F.size("owners") > 0).drop("tile", "sure", "others")
 
 
+def _within(lon: np.ndarray, lat: np.ndarray, lons: np.ndarray, lats: np.ndarray, radius_m: float) -> np.ndarray:
+    """Which of the places ``lons, lats`` (columns) are within the radius of ``lon, lat`` (rows); see ``haversine_m``."""
+    lat1, lat2 = np.radians(lat)[:, None], np.radians(lats)
+    across = np.sin((np.radians(lons) - np.radians(lon)[:, None]) / 2) ** 2
+    h = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * across
+    return 2.0 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(h, 1.0))) <= radius_m
+
+
+def _shared_in_step(radius_m: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each step, the pairs of its sites that share areas: how many, those with known residents, and the residents."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                sites = batch.column("sites")[row].values
+                places = ("site_lons", "site_lats", "lons", "lats", "residents")
+                lon, lat, lons, lats, residents = (batch.column(c)[row].values.to_numpy(zero_copy_only=False) for c in places)
+                starts = range(0, len(sites), _SITES_AT_ONCE)
+                reach = np.concatenate([_within(*[x[at : at + _SITES_AT_ONCE] for x in (lon, lat)], lons, lats, radius_m) for at in starts])
+                known = ~np.isnan(residents)
+                weights = np.stack([np.ones(len(lons)), known, np.where(known, residents, 0)])
+                for at in starts:
+                    sums = np.zeros((3, len(reach[at : at + _SITES_AT_ONCE]), len(sites) - at))
+                    for cut in range(0, len(lons), _AREAS_AT_ONCE):
+                        here = slice(cut, cut + _AREAS_AT_ONCE)
+                        own, others = reach[at : at + _SITES_AT_ONCE, here], reach[at:, here].T.astype(float)
+                        for total, weight in zip(sums, weights[:, here]):
+                            total += (own * weight) @ others
+                    a, b = np.nonzero(np.triu(sums[0], 1))
+                    columns = [sites.take(pa.array(a + at)), sites.take(pa.array(b + at)), *[pa.array(x[a, b].astype(np.int64)) for x in sums]]
+                    yield pa.RecordBatch.from_arrays(columns, ["store_a", "store_b", "areas", "known", "residents"])
+
+    return run
+
+
+def shared_reach(areas: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
+    """Pairs of sites that reach the same areas, with ``shared_areas`` and their ``shared_population``.
+
+    ``areas`` has ``area``, ``point`` and ``residents``, ``sites`` has ``site``
+    and ``site_point``; ``store_a`` is the smaller site. The areas of a tile
+    meet the sites around it in one task. A product of matrices counts there
+    what every two sites share, so no area is joined to pairs of sites.
+    """
+    tasks = 8 * areas.sparkSession.sparkContext.defaultParallelism
+    placed = with_position(areas.where("point is not null")).withColumn("tile", tile(SHARED_TILE_M))
+    placed = materialize(placed.select("area", "tile", "point", "residents", *AXES), "areas_by_tile")
+    tiles = materialize(placed.groupBy("tile").agg(F.count(F.lit(1)).alias("n"), *_box("b")), "tiles")
+    spots = with_position(sites.where("site_point is not null"), "site_point")
+    spots = spots.select("site", "site_point", *[F.col(a).alias(f"a_{a}{end}") for a in AXES for end in (0, 1)])
+    near = _near_boxes(spots, tiles, "a", "b", "tile", radius_m).groupBy("tile").agg(F.array_sort(F.collect_list(F.struct("site", "site_point"))).alias("s"))
+    near = near.where(F.size("s") > 1).select("tile", F.col("s.site").alias("sites"), F.col("s.site_point.lon").alias("site_lons"), F.col("s.site_point.lat").alias("site_lats"))
+    step = F.pmod(F.xxhash64("area"), F.ceil(F.col("n") / AREAS_PER_STEP))
+    steps = placed.join(tiles.select("tile", "n"), "tile").groupBy("tile", step.alias("step")).agg(F.collect_list(F.struct("point", "residents")).alias("p"))
+    steps = steps.select("tile", "step", F.col("p.point.lon").alias("lons"), F.col("p.point.lat").alias("lats"), F.col("p.residents").alias("residents"))
+    found = steps.join(near, "tile").repartition(tasks, "tile", "step").drop("tile", "step").mapInArrow(
+        _shared_in_step(radius_m), "store_a string, store_b string, areas long, known long, residents long"
+    )
+    return found.where("store_a < store_b").groupBy("store_a", "store_b").agg(
+        F.sum("areas").alias("shared_areas"), F.sum(F.when(F.col("known") > 0, F.col("residents"))).alias("shared_population")
+    )
+
+
 def neighbouring_tiles(places: DataFrame, radius_m: float) -> DataFrame:
     """Pairs of the largest tiles, ``a`` and ``b``, that may hold points within reach, stored; ``places`` counts those of ``a``."""
     boxes = places.groupBy(tile(LARGEST_TILE_M).alias("a"))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hinterland import census
-from hinterland.functions.geo import haversine_m
 from hinterland.operators.catchment import site_points
-from hinterland.operators.spatial import nearest_neighbour, within_distance_join
+from hinterland.operators.coverage import shared_reach
+from hinterland.operators.spatial import nearest_neighbour
 from hinterland.plans import areas as area_plans
 from hinterland.plans.catchments import catchment_population
 from hinterland.plans.common import Inputs, pop_expr, workspace_for
@@ -116,28 +116,13 @@ def site_nearest_area(spark: SparkSession, base_dir: str) -> DataFrame:
 def site_catchment_overlap(spark: SparkSession, base_dir: str, radius_m: float = census.CATCHMENT_RADIUS_M) -> DataFrame:
     """Pairs of sites whose catchments share areas, with the shared residents.
 
-    Two catchments can share an area only if their sites lie within twice
-    the radius, so candidate site pairs come from a distance join of sites
-    with sites. Each candidate pair is then joined to the first site's
-    catchment and the area kept when it is also within range of the second
-    site; no per-area list of sites is ever expanded into all its pairs.
+    What every two sites share is summed tile by tile, see
+    :func:`shared_reach`; no area is joined to pairs of sites.
     """
     inputs = Inputs(spark, base_dir)
-    pts = site_points(inputs.shops)
-    a = pts.select(F.col("_site").alias("store_a"), F.col("_site_point").alias("_pa"))
-    b = pts.select(F.col("_site").alias("store_b"), F.col("_site_point").alias("_pb"))
-    candidates = within_distance_join(a, b, 2 * radius_m, "_pa", "_pb", "store_b", "_d_ab").where(
-        F.col("store_a") < F.col("store_b")
-    ).select("store_a", "store_b", "_pb")
-    pairs = inputs.pairs(radius_m).select(
-        F.col("_site").alias("store_a"), census.AREA_KEY, F.col(census.CENTROID), pop_expr().alias("_pop")
-    )
-    shared = candidates.join(pairs, "store_a", "inner").where(
-        haversine_m(F.col("_pb"), F.col(census.CENTROID)) <= F.lit(float(radius_m))
-    )
-    agg = shared.groupBy("store_a", "store_b").agg(
-        F.count(F.lit(1)).alias("shared_areas"), F.sum("_pop").alias("shared_population")
-    )
+    areas = inputs.areas.select(F.col(census.AREA_KEY).alias("area"), F.col(census.CENTROID).alias("point"), pop_expr().alias("residents"))
+    sites = site_points(inputs.shops).select(F.col("_site").alias("site"), F.col("_site_point").alias("site_point"))
+    agg = shared_reach(areas, sites, radius_m)
     pop = catchment_population(spark, base_dir).select(F.col("Store").alias("store_a"), "K10Totalpop")
     return agg.join(pop, "store_a", "left").select(
         "store_a",

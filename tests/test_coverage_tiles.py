@@ -36,3 +36,23 @@ def test_owners_in_reach(spark):
     near = distances(points, [p for _, p in sites]) <= 10_000
     expected = {i: sorted({o for (o, _), hit in zip(sites, row) if hit}) for i, row in enumerate(near) if row.any()}
     assert sorted(map(tuple, found.collect())) == sorted(expected.items())
+
+
+def test_areas_shared_by_two_sites(spark, monkeypatch):
+    """Made-up areas, some with unknown residents, in tiles of several steps; sites that share one area or none."""
+    monkeypatch.setattr(coverage, "AREAS_PER_STEP", 100)
+    rng = np.random.default_rng(7)
+    points = [*map(tuple, rng.normal((-1.5, 52.5), (0.1, 0.06), (1500, 2)).tolist()), (1.0, 51.5)]
+    residents = [*[None if n < 50 else n for n in rng.integers(0, 300, 1500).tolist()], None]
+    places = [*map(tuple, rng.normal((-1.5, 52.5), (0.1, 0.06), (150, 2)).tolist()), (1.0, 51.51), (1.01, 51.5), (5.0, 52.5)]
+    areas = spark.createDataFrame([*enumerate(zip(points, residents)), (-1, (None, 5))], f"area long, a struct<point:{POINT},residents:long>")
+    sites = spark.createDataFrame([*[(f"S{i:03}", p) for i, p in enumerate(places)], ("S999", None)], f"site string, site_point {POINT}")
+    found = coverage.shared_reach(areas.select("area", "a.*"), sites, 10_000)
+    near = distances(places, points) <= 10_000
+    expected = {}
+    for a, b in zip(*np.triu_indices(len(places), 1)):
+        if shared := np.flatnonzero(near[a] & near[b]).tolist():
+            known = [residents[i] for i in shared if residents[i] is not None]
+            expected[f"S{a:03}", f"S{b:03}"] = len(shared), sum(known) if known else None
+    assert expected["S150", "S151"] == (1, None)
+    assert {(r.store_a, r.store_b): (r.shared_areas, r.shared_population) for r in found.collect()} == expected

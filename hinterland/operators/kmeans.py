@@ -20,9 +20,11 @@ import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,14 @@ from hinterland.session import materialize
 MAX_GROUPS = 100_000
 # Most points that are compared with the centres at once.
 POINTS_PER_BLOCK = 4096
+# How far a centre may move before all points are compared again: in steps as long as its last one, at first,
+# and at least this share of the longest step of any centre.
+FIRST_REACH = 8.0
+LEAST_SHARE = 0.3
+# Comparing a point with one of its own candidates takes as long as this many comparisons in a whole block.
+PAIR_COST = 5
+# Distances are taken as equal within this share, so that rounding never settles a point.
+ROUNDING = 1e-9
 
 ALL = "__all__"
 
@@ -267,15 +277,21 @@ def _vectors_by_group(batch: pa.RecordBatch) -> Iterator[tuple[str | None, np.nd
         yield batch.column("_group")[int(rows[0])].as_py(), rows, np.ascontiguousarray(vectors[rows].T)
 
 
+def _squared_distances(vectors: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    """Squared distance of each point to one centre."""
+    distance = np.zeros(vectors.shape[1])
+    for x, c in zip(vectors, centre):
+        apart = x - c
+        apart *= apart
+        distance += apart
+    return distance
+
+
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of each point's nearest centre (ties to the lower one) and its squared distance."""
     best, least = np.zeros(vectors.shape[1], np.int64), np.full(vectors.shape[1], np.inf)
     for i, centre in enumerate(centres):
-        distance = np.zeros(vectors.shape[1])
-        for x, c in zip(vectors, centre):
-            apart = x - c
-            apart *= apart
-            distance += apart
+        distance = _squared_distances(vectors, centre)
         best[distance < least] = i
         np.minimum(least, distance, out=least)
     return best, least
@@ -375,29 +391,87 @@ def seed_centres(
     return chosen
 
 
-def _cluster_sums(centres: dict):
-    """Per task, group and cluster: members, their hashes combined, and the sum of their vectors."""
+class _Totals(NamedTuple):
+    """Of each cluster of a group: its members, their hashes combined, and the sum of their vectors."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts: np.ndarray
+    members: np.ndarray
+    sums: np.ndarray
+
+    @staticmethod
+    def of(vectors: np.ndarray, hashes: np.ndarray, nearest: np.ndarray, k: int) -> _Totals:
+        members = np.zeros(k, np.int64)
+        np.bitwise_xor.at(members, nearest, hashes)
+        return _Totals(np.bincount(nearest, minlength=k), members, np.stack([np.bincount(nearest, x, k) for x in vectors], axis=1))
+
+    def plus(self, other: _Totals) -> _Totals:
+        return _Totals(self.counts + other.counts, self.members ^ other.members, self.sums + other.sums)
+
+
+class _Open(NamedTuple):
+    """Points with several centres that may be their nearest, and those pairs by point and centre."""
+
+    vectors: np.ndarray
+    hashes: np.ndarray
+    point: np.ndarray
+    centre: np.ndarray
+
+    def nearest(self, centres: np.ndarray) -> np.ndarray:
+        """Index of each point's nearest centre, ties to the lower one."""
+        distance = np.zeros(len(self.point))
+        for x, c in zip(self.vectors, centres.T):
+            apart = x[self.point] - c[self.centre]
+            apart *= apart
+            distance += apart
+        distance[np.isnan(distance)] = np.inf
+        starts = np.flatnonzero(np.diff(self.point, prepend=-1))
+        least = np.flatnonzero(distance == np.minimum.reduceat(distance, starts)[self.point])
+        return self.centre[least[np.diff(self.point[least], prepend=-1) > 0]]
+
+
+def _narrow(centres: dict, allowances: dict):
+    """Split blocks of points into totals of settled points and the open points.
+
+    A settled point keeps its nearest centre as long as no centre is further
+    from where it is now than its allowance.
+    """
+
+    def run(blocks: Iterator[tuple]) -> Iterator[tuple]:
+        settled: dict = {}
+        for group, vectors, hashes in blocks:
+            if group not in centres:
+                continue
+            own, allowance = centres[group], allowances[group][:, None]
+            distances = np.stack([_squared_distances(vectors, centre) for centre in own])
+            distances = np.sqrt(np.where(np.isnan(distances), np.inf, distances))
+            near = distances * (1 - ROUNDING) - allowance <= (distances + allowance).min(axis=0)
+            point, centre = np.nonzero(np.ascontiguousarray(near.T))
+            is_open = near.sum(axis=0) > 1
+            of_open = is_open[point]
+            totals = _Totals.of(vectors[:, ~is_open], hashes[~is_open], centre[~of_open], len(own))
+            settled[group] = settled[group].plus(totals) if group in settled else totals
+            if of_open.any():
+                number = np.cumsum(is_open) - 1
+                yield group, _Open(vectors[:, is_open], hashes[is_open], number[point[of_open]], centre[of_open])
+        yield from settled.items()
+
+    return run
+
+
+def _cluster_totals(centres: dict):
+    """Per task and group: the totals of its clusters, and how many distances were compared for them."""
+
+    def run(parts: Iterator[tuple]) -> Iterator[tuple]:
         found: dict = {}
-        for batch in batches:
-            for group, block, hashes in zip(*[batch.column(c).to_pylist() for c in ("_group", "_vectors", "_hashes")]):
-                own, hashed = centres[group], np.frombuffer(hashes, np.int64)
-                vectors = np.frombuffer(block, np.float64).reshape(own.shape[1], -1)
-                nearest, _ = _nearest(vectors, own)
-                counts = np.bincount(nearest, minlength=len(own))
-                sums = np.stack([np.bincount(nearest, x, len(own)) for x in vectors], axis=1)
-                members = np.zeros(len(own), np.int64)
-                np.bitwise_xor.at(members, nearest, hashed)
-                before = found.get(group, (0, 0, 0))
-                found[group] = before[0] + counts, before[1] ^ members, before[2] + sums
-        rows = [
-            {"_group": group, "_cid": i + 1, "_n": int(counts[i]), "_members": int(members[i]), "_sums": sums[i].tolist()}
-            for group, (counts, members, sums) in found.items()
-            for i in np.flatnonzero(counts).tolist()
-        ]
-        kinds = [("_group", pa.string()), ("_cid", pa.int64()), ("_n", pa.int64()), ("_members", pa.int64()), ("_sums", pa.list_(pa.float64()))]
-        yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
+        for group, part in parts:
+            if group in centres:
+                totals, compared = part, 0
+                if isinstance(part, _Open):
+                    own = centres[group]
+                    totals, compared = _Totals.of(part.vectors, part.hashes, part.nearest(own), len(own)), len(part.point)
+                before = found.get(group)
+                found[group] = (before[0].plus(totals), before[1] + compared) if before else (totals, compared)
+        yield from found.items()
 
     return run
 
@@ -409,8 +483,13 @@ def lloyd(points: DataFrame, centres: dict, max_iter: int | None = None) -> tupl
     and averages per group and cluster in one aggregate. An empty cluster
     keeps its centre. A group is finished, and leaves the rounds, when its
     clusters have the same members as in an earlier round. Reaching
-    ``max_iter`` before that is an error. The points are packed to blocks
-    once, since many rounds read them.
+    ``max_iter`` before that is an error.
+
+    Late rounds move centres by little, so few points can change their
+    centre. The others are summed once. All points are compared again when a
+    centre has left its allowance, or when the rounds since then have cost as
+    much; allowances grow in the first case and shrink in the second. Points
+    are packed to blocks once, since many rounds read them.
     """
     current = {g: np.array(cs, float) for g, cs in centres.items() if cs}
     live, seen, rounds = set(current), {g: set() for g in current}, 0
@@ -418,31 +497,47 @@ def lloyd(points: DataFrame, centres: dict, max_iter: int | None = None) -> tupl
         return {}, 0
     tasks = min(points.sparkSession.sparkContext.defaultParallelism, points.count() // POINTS_PER_BLOCK + 1)
     hashed = points.select("_group", "_v", F.xxhash64("_id").alias("_hash"))
-    blocks = hashed.mapInArrow(_pack, "_group string, _vectors binary, _hashes binary").repartition(tasks).persist()
+    packed = hashed.mapInArrow(_pack, "_group string, _vectors binary, _hashes binary").repartition(tasks)
     dim = len(next(iter(current.values()))[0])
+    blocks = packed.rdd.map(
+        lambda r: (r[0], np.frombuffer(r[1], np.float64).reshape(dim, -1), np.frombuffer(r[2], np.int64))
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    parts, start, allowances = None, {}, {}
+    moved = {g: np.zeros(len(cs)) for g, cs in current.items()}
+    reach, compared, everything = FIRST_REACH, 0, 0
     try:
         while live:
             if rounds == max_iter:
                 raise RuntimeError(f"k-means has not converged after {max_iter} rounds")
             rounds += 1
-            named = [g for g in live if g is not None]
-            chosen = F.col("_group").isin(named) | F.col("_group").isNull() if None in live else F.col("_group").isin(named)
-            parts = blocks.where(chosen).mapInArrow(
-                _cluster_sums({g: current[g] for g in live}), "_group string, _cid long, _n long, _members long, _sums array<double>"
-            )
-            # A row for each task and cluster, as few as the centres that each round sends out.
+            costly = compared * PAIR_COST > everything
+            if parts is None or costly or any(not (np.linalg.norm(current[g] - start[g], axis=1) <= allowances[g]).all() for g in live):
+                if parts is not None:
+                    parts.unpersist()
+                    reach = max(reach / 2, 1.0) if costly else reach * 2
+                start = {g: current[g].copy() for g in live}
+                allowances = {g: np.nan_to_num(reach * np.maximum(moved[g], moved[g].max() * LEAST_SHARE)) for g in live}
+                parts = blocks.mapPartitions(_narrow(start, allowances)).persist(StorageLevel.MEMORY_AND_DISK)
+                compared = 0
+            # A row for each task and group, with as many vectors as the centres that each round sends out.
             merged: dict = {}
-            for r in parts.collect():
-                n, hashes, sums = merged.get((r["_group"], r["_cid"]), (0, 0, np.zeros(dim)))
-                merged[r["_group"], r["_cid"]] = n + r["_n"], hashes ^ r["_members"], sums + r["_sums"]
-            members: dict = {g: set() for g in live}
-            for (group, cid), (n, hashes, sums) in merged.items():
-                current[group][cid - 1] = sums / n
-                members[group].add((cid, n, hashes))
-            live = {g for g in live if frozenset(members[g]) not in seen[g]}
-            for g in live:
-                seen[g].add(frozenset(members[g]))
+            for group, (totals, pairs) in parts.mapPartitions(_cluster_totals({g: current[g].copy() for g in live})).collect():
+                merged[group] = merged[group].plus(totals) if group in merged else totals
+                compared += pairs
+            everything = sum(int(t.counts.sum()) * len(t.counts) for t in merged.values())
+            for g in list(live):
+                counts, members, sums = merged[g]
+                filled = counts > 0
+                means = current[g].copy()
+                means[filled] = sums[filled] / counts[filled, None]
+                moved[g], current[g] = np.linalg.norm(means - current[g], axis=1), means
+                state = counts.tobytes() + members.tobytes()
+                if state in seen[g]:
+                    live.remove(g)
+                seen[g].add(state)
     finally:
+        if parts is not None:
+            parts.unpersist()
         blocks.unpersist()
     return {g: cs.tolist() for g, cs in current.items()}, rounds
 

@@ -10,7 +10,6 @@ Records are parsed by Spark's own parser.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -37,24 +36,26 @@ _PARSING = {
     "maxCharsPerColumn": "-1",
 }
 
-_RECORDS = "path string, block long, kind int, record string"
+_RECORDS = "file long, block long, kind int, record string"
 WHOLE, REST, START = 0, 1, 2
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join lines to records. What a block only has a part of is marked: the rest or the start of a record."""
-    names = ["path", "block", "kind", "record"]
+    names = ["file", "block", "kind", "record"]
     place, held, kind = None, [], WHOLE
 
     def row(kind: int) -> tuple:
         return (*place, kind, "\n".join(held))
 
     for batch in batches:
-        keys = list(zip(batch.column("path").to_pylist(), batch.column("block").to_pylist()))
-        at, out = 0, []
-        for key, group in groupby(keys):
-            lines = batch.slice(at, len(list(group)))
-            at += lines.num_rows
+        files, blocks = batch.column("file").to_numpy(), batch.column("block").to_numpy()
+        changes = np.flatnonzero((files[1:] != files[:-1]) | (blocks[1:] != blocks[:-1])) + 1
+        bounds, out = [0, *changes.tolist(), batch.num_rows], []
+        for at, end in zip(bounds, bounds[1:]):
+            if at == end:
+                continue
+            key, lines = (int(files[at]), int(blocks[at])), batch.slice(at, end - at)
             if key != place:
                 if key[1] == 0:
                     lines = lines.slice(1)  # the header
@@ -65,7 +66,7 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             quotes = pc.count_substring(lines.column("line"), '"').to_numpy()
             odd = (np.cumsum(quotes) + (1 if held or kind == REST else 0)) % 2 == 1
             if not held and kind == WHOLE and not odd.any():
-                columns = [lines.column("path"), lines.column("block"), pa.array(np.zeros(len(odd), np.int32)), lines.column("line")]
+                columns = [lines.column("file"), lines.column("block"), pa.array(np.zeros(len(odd), np.int32)), lines.column("line")]
                 yield pa.RecordBatch.from_arrays(columns, names)
                 continue
             for line, goes_on in zip(lines.column("line").to_pylist(), odd.tolist()):
@@ -74,34 +75,36 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     out.append(row(kind))
                     held, kind = [], WHOLE
         if out:
-            kinds = [pa.string(), pa.int64(), pa.int32(), pa.string()]
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.string()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
     if held:
         yield pa.RecordBatch.from_pylist([dict(zip(names, row(REST if kind == REST else START)))], pa.schema(
-            [("path", pa.string()), ("block", pa.int64()), ("kind", pa.int32()), ("record", pa.string())]
+            [("file", pa.int64()), ("block", pa.int64()), ("kind", pa.int32()), ("record", pa.string())]
         ))
 
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a CSV file or folder as text (``path``, ``record``), without headers and line ends."""
+    """The records of a CSV file or folder as text (``record``), without headers and line ends."""
+    # A file is named by a number, since each of its lines carries the name.
     lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")
+        F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")
     )
     quotes = F.sum(F.length("line") - F.length(F.replace("line", F.lit('"')))).alias("quotes")
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy("path", "block").agg(quotes)
-    inside = blocks.withColumn("before", F.sum("quotes").over(earlier)).where("before % 2 = 1").select("path", "block", F.lit(True).alias("inside"))
+    so_far = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    blocks = lines.groupBy("file", "block").agg(quotes).withColumn("after", F.sum("quotes").over(so_far))
     # At most a row for each block of the files, and only where a value is cut.
-    marked = lines.join(F.broadcast(inside), ["path", "block"], "left").withColumn("inside", F.coalesce("inside", F.lit(False)))
-    found = marked.mapInArrow(_records, _RECORDS)
-
-    # Parts of one record: a start, and the rest from the blocks after it.
-    order = Window.partitionBy("path").orderBy("block", "kind")
-    parts = found.where(F.col("kind") != WHOLE).withColumn("number", F.count(F.when(F.col("kind") == START, 1)).over(order))
-    joined = parts.groupBy("path", "number").agg(F.sort_array(F.collect_list(F.struct("block", "kind", "record"))).alias("parts"))
-    joined = joined.select("path", F.array_join(F.col("parts.record"), "\n").alias("record"))
-    whole = found.where(F.col("kind") == WHOLE).select("path", "record")
-    return whole.unionByName(joined).select("path", F.regexp_replace("record", r"\r\z", "").alias("record"))
+    inside = (F.col("after") - F.col("quotes")) % 2 == 1
+    cut = F.broadcast(blocks.where(inside | (F.col("after") % 2 == 1)).select("file", "block", inside.alias("inside")))
+    marked = lines.join(cut, ["file", "block"], "left").withColumn("inside", F.coalesce("inside", F.lit(False)))
+    whole = marked.mapInArrow(_records, _RECORDS).where(F.col("kind") == WHOLE).select("record")
+
+    # Parts of one record: a start, and the rest from the blocks after it. Only cut blocks are read for them.
+    order = Window.partitionBy("file").orderBy("block", "kind")
+    found = lines.join(cut, ["file", "block"]).mapInArrow(_records, _RECORDS).where(F.col("kind") != WHOLE)
+    parts = found.withColumn("number", F.count(F.when(F.col("kind") == START, 1)).over(order))
+    joined = parts.groupBy("file", "number").agg(F.sort_array(F.collect_list(F.struct("block", "kind", "record"))).alias("parts"))
+    records = whole.unionByName(joined.select(F.array_join(F.col("parts.record"), "\n").alias("record")))
+    return records.select(F.when(F.endswith("record", F.lit("\r")), F.expr("left(record, length(record) - 1)")).otherwise(F.col("record")).alias("record"))
 
 
 def _column_names(spark: SparkSession, path: str) -> list[str]:
